@@ -187,3 +187,105 @@ def read_landing_files(spark: SparkSession, lake_dir: str) -> DataFrame:
     files = spark.read.parquet(table_path(lake_dir, "landing_files"))
     files = files.where(F.col("file_name").endswith(".csv"))
     return parse_csv_content(files, LANDING_COLUMNS, keep=["file_name", "landed_at"])
+
+
+# Reference SQL for the stages above (DuckDB dialect). Each stage is a CTE
+# built on the previous one, mirroring how the stages chain.
+_REDACT_SQL = (
+    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace({c}, "
+    r"'https?://\S+|www\.\S+', ' ', 'g'), "
+    r"'[\w.+-]+@[\w-]+(\.[\w-]+)+', ' ', 'g'), "
+    r"'\d{{1,3}}(\.\d{{1,3}}){{3}}', ' ', 'g'), "
+    r"'\(?\d{{3}}\)?[-. ]\d{{3}}[-. ]\d{{4}}', ' ', 'g'), "
+    r"'X+(\sX+)*', ' ', 'g'), "
+    r"'\d+', ' ', 'g')"
+)
+_CLEAN_SQL = r"trim(regexp_replace(lower({c}), '[^\p{{L}}\p{{N}}]+', ' ', 'g'))"
+_YES_NO_SQL = "CASE WHEN lower({c}) = 'yes' THEN TRUE WHEN lower({c}) = 'no' THEN FALSE END"
+_DATE_SQL = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+    "THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END"
+)
+_U_SQL = "CAST(('0x' || substr(md5('{p}:0:' || coalesce(complaint_id, '')), 1, 8))::BIGINT AS DOUBLE) / 4294967296.0"
+
+REDACT_MESSAGES_SQL = f"""
+SELECT drop_file, landed_at, complaint_id, {_REDACT_SQL.format(c='consumer_message')} AS consumer_message
+FROM complaint_drops
+"""
+
+CLEAN_MESSAGES_SQL = f"""
+SELECT drop_file, landed_at, complaint_id, consumer_message, {_CLEAN_SQL.format(c='consumer_message')} AS text_cleaned
+FROM complaint_drops
+"""
+
+_INGEST_CTE = f"""
+hashed AS (
+  SELECT drop_file, landed_at,
+         substr(sha256('lake-salt-01' || complaint_id), 1, 12) AS complaint_id,
+         substr(sha256('lake-salt-01' || customer_name), 1, 12) AS customer_name,
+         {_REDACT_SQL.format(c='consumer_message')} AS consumer_message,
+         date_received, product, sub_product, issue, sub_issue, resolution, tags, via, state, zip_code,
+         disputed, timely_response, landed_at AS ingested_at
+  FROM complaint_drops WHERE ends_with(drop_file, '.csv')),
+ingested AS (
+  SELECT *, {_U_SQL.format(p='trusted')} < 0.1 AS tags_trusted_labels,
+         CASE WHEN {_U_SQL.format(p='split')} < 0.5 THEN 'train' ELSE 'test' END AS tags_split
+  FROM hashed)"""
+
+_VALIDATE_CTE = """
+trusted AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY complaint_id
+      ORDER BY ingested_at DESC NULLS LAST, drop_file DESC NULLS LAST, landed_at NULLS LAST,
+               customer_name NULLS LAST, consumer_message NULLS LAST, date_received NULLS LAST, product NULLS LAST,
+               sub_product NULLS LAST, issue NULLS LAST, sub_issue NULLS LAST, resolution NULLS LAST, tags NULLS LAST,
+               via NULLS LAST, state NULLS LAST, zip_code NULLS LAST, disputed NULLS LAST, timely_response NULLS LAST,
+               tags_trusted_labels NULLS LAST, tags_split NULLS LAST) AS rn
+    FROM ingested WHERE complaint_id IS NOT NULL AND consumer_message IS NOT NULL AND consumer_message <> '')
+  WHERE rn = 1)"""
+
+_REFINE_CTE = f"""
+refined AS (
+  SELECT drop_file, landed_at, complaint_id, customer_name, consumer_message,
+         {_DATE_SQL.format(c='date_received')} AS date_received,
+         product, sub_product, issue, sub_issue, resolution, tags, via, state, zip_code,
+         {_YES_NO_SQL.format(c='disputed')} AS disputed, {_YES_NO_SQL.format(c='timely_response')} AS timely_response,
+         ingested_at, tags_trusted_labels, tags_split, {_CLEAN_SQL.format(c='consumer_message')} AS text_cleaned
+  FROM trusted)"""
+
+_COMMIT_CTE = """
+committed AS (
+  SELECT *, (SELECT max(landed_at) FROM refined) AS committed_at FROM refined
+  WHERE complaint_id NOT IN (SELECT complaint_id FROM complaint_pool WHERE complaint_id IS NOT NULL))"""
+
+INGEST_DROPS_SQL = f"WITH {_INGEST_CTE} SELECT * FROM ingested"
+VALIDATE_DROPS_SQL = f"WITH {_INGEST_CTE}, {_VALIDATE_CTE} SELECT * FROM trusted"
+REFINE_DROPS_SQL = f"WITH {_INGEST_CTE}, {_VALIDATE_CTE}, {_REFINE_CTE} SELECT * FROM refined ORDER BY complaint_id"
+COMMIT_DROPS_SQL = f"WITH {_INGEST_CTE}, {_VALIDATE_CTE}, {_REFINE_CTE}, {_COMMIT_CTE} SELECT * FROM committed"
+DAILY_TOP_ISSUES_SQL = f"""WITH {_INGEST_CTE}, {_VALIDATE_CTE}, {_REFINE_CTE}, {_COMMIT_CTE}
+SELECT CAST(rank AS INTEGER) AS rank, issue, n FROM (
+  SELECT issue, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, issue ASC NULLS LAST) AS rank
+  FROM committed GROUP BY issue)
+WHERE rank <= 10 ORDER BY rank"""
+
+
+def _extract_sql(fields: list[str]) -> str:
+    keys = ", ".join(fields)
+    return f"""WITH {_INGEST_CTE}, {_VALIDATE_CTE}, {_REFINE_CTE}
+SELECT complaint_id, {keys}, date_received, ingested_at,
+       CAST(year(ingested_at) AS INTEGER) AS year, CAST(month(ingested_at) AS INTEGER) AS month
+FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY ingested_at DESC NULLS LAST, complaint_id ASC) AS rn
+      FROM refined)
+WHERE rn = 1"""
+
+
+EXTRACT_USERS_SQL = _extract_sql(["customer_name"])
+EXTRACT_PRODUCTS_SQL = _extract_sql(["product"])
+EXTRACT_SUB_PRODUCTS_SQL = _extract_sql(["sub_product"])
+EXTRACT_ADDRESSES_SQL = _extract_sql(["zip_code", "state"])
+EXTRACT_CHANNELS_SQL = _extract_sql(["via"])
+ADDRESS_STATE_MONTH_COUNTS_SQL = f"""WITH addresses AS ({EXTRACT_ADDRESSES_SQL})
+SELECT CAST(date_trunc('month', date_received) AS DATE) AS bucket, state, count(*) AS n
+FROM addresses WHERE state IS NOT NULL
+GROUP BY 1, 2 ORDER BY n DESC, bucket ASC NULLS FIRST, state ASC"""
