@@ -19,6 +19,15 @@ REDACTION_PATTERNS: list[tuple[str, str]] = [
     ("digits", r"\d+"),
 ]
 
+# Substrings every match of a pattern contains. Redaction only removes text
+# and inserts spaces, so a narrative whose original text lacks them cannot
+# match later either; such narratives skip that pattern's scan.
+REQUIRED_SUBSTRINGS: dict[str, tuple[str, ...]] = {
+    "url": ("://", "www."),
+    "email": ("@",),
+    "mask": ("X",),
+}
+
 # Runs of characters that are neither Unicode letters nor Unicode digits.
 NON_WORD_RUN = r"[^\p{L}\p{N}]+"
 
@@ -29,9 +38,18 @@ def redact(col: Column | str, patterns: list[tuple[str, str]] | None = None, rep
     NULL stays NULL and '' stays ''. Any capital X counts as a mask, so 'TX'
     becomes 'T '; case, other spaces, punctuation and Unicode are kept.
     """
-    out = as_col(col)
-    for _, pattern in patterns or REDACTION_PATTERNS:
-        out = F.regexp_replace(out, pattern, replacement)
+    original = as_col(col)
+    out = original
+    for name, pattern in patterns or REDACTION_PATTERNS:
+        replaced = F.regexp_replace(out, pattern, replacement)
+        needed = REQUIRED_SUBSTRINGS.get(name) if patterns is None else None
+        if needed:
+            present = None
+            for text in needed:
+                hit = F.instr(original, text) > F.lit(0)
+                present = hit if present is None else present | hit
+            replaced = F.when(present, replaced).otherwise(out)
+        out = replaced
     return out
 
 

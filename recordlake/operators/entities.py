@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlake.functions import asc, desc_time, year_month
+from recordlake.functions import desc_time, year_month
 from recordlake.operators.records import keep_first
 
 # Entity fields of each collection, by collection name.
@@ -50,9 +50,8 @@ def extract_entities(
     ``exclude_on`` values (default: the complaint id) occur in ``existing``
     are dropped; with entity fields as ``exclude_on`` the match is NULL-safe.
     """
-    order = desc_time("ingested_at") + asc(id_col)
     cols = [id_col, *fields, "date_received", "ingested_at"]
-    newest = keep_first(refined.select(*cols), fields, order)
+    newest = keep_first(refined.select(*cols), fields, desc_time("ingested_at"), [id_col])
     out = newest.select(*cols, *year_month("ingested_at"))
     if existing is None:
         return out

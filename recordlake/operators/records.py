@@ -1,7 +1,7 @@
 """Row-level operators: validity filters, newest-per-key, keyed difference, top-k.
 
-"Newest row per key" is written as an arg-min aggregate (``min_by`` over a
-sort-key struct) rather than a ``row_number`` window. An aggregate combines on
+"Newest row per key" is written as an arg-min aggregate (``min`` over a
+struct of sort key and row) rather than a ``row_number`` window. An aggregate combines on
 the map side before the shuffle, so a key holding a third of all rows still
 reaches the reducer as one row per map task; a window would send every row
 of that key to one task.
@@ -12,45 +12,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordlake.functions.common import as_col, asc
+from recordlake.functions.common import as_col
 
 
 def keep_valid(df: DataFrame, not_null: list[str], non_empty: list[str]) -> DataFrame:
     """Rows whose ``not_null`` columns are set and whose ``non_empty`` columns are neither NULL nor ''.
 
-    White space alone passes, as in the original validation.
+    White space alone passes, as in the original validation. The text test
+    is ``coalesce(length(c), 0) > 0``: one reference to the column and no
+    inferred NOT NULL filter, so an expensive expression behind ``c`` (such as
+    redaction pushed into the filter) is evaluated once.
     """
     cond = F.lit(True)
     for c in not_null:
         cond = cond & F.col(c).isNotNull()
     for c in non_empty:
-        cond = cond & F.col(c).isNotNull() & (F.col(c) != F.lit(""))
+        cond = cond & (F.coalesce(F.length(F.col(c)), F.lit(0)) > F.lit(0))
     return df.where(cond)
 
 
-def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per key: the row whose ``order`` parts are least, compared left to right.
+def keep_first(df: DataFrame, keys: list[str], order: list[Column], tie_break: list[str] | None = None) -> DataFrame:
+    """One row per key: the row whose sort key is least, compared left to right.
 
-    ``order`` is a list of sort-key parts (see ``recordlake.functions.asc``,
-    ``desc_time``, ``desc_text``). NULL keys form one group. The result does
-    not depend on row order or partitioning as long as ``order`` ends in a
-    total tie-break. Implemented as a partially aggregated ``min_by``.
+    The sort key is the ``order`` parts (see ``recordlake.functions.asc``,
+    ``desc_time``, ``desc_text``) followed by the ``tie_break`` columns
+    ascending with NULL last. NULL keys form one group. With a tie-break that
+    covers every column the result does not depend on row order or
+    partitioning.
+
+    Implemented as ``min`` over one struct holding the sort key and then the
+    row: a partial (map-side) aggregate, in which the tie-break columns
+    double as the row's payload, so each value is carried once.
     """
     cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    rank = F.struct(*[p.alias(f"k{i}") for i, p in enumerate(order)])
-    best = df.groupBy(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)]).agg(F.min_by(row, rank).alias("_row"))
-    return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    tie_break = list(tie_break or [])
+    fields = [p.alias(f"_k{i}") for i, p in enumerate(order)]
+    for j, c in enumerate(tie_break):
+        fields += [F.col(c).isNull().alias(f"_n{j}"), F.col(c).alias(f"_v_{c}")]
+    fields += [F.col(c).alias(f"_v_{c}") for c in cols if c not in tie_break]
+    best = df.groupBy(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)]).agg(F.min(F.struct(*fields)).alias("_best"))
+    return best.select(*[F.col(f"_best._v_{c}").alias(c) for c in cols])
 
 
-def total_order(df: DataFrame, first: list[Column], skip: list[str] | None = None) -> list[Column]:
-    """``first`` followed by every other column ascending, NULL last: a total tie-break."""
+def tie_break_columns(df: DataFrame, skip: list[str] | None = None) -> list[str]:
+    """Every column except ``skip``, in table order: a total tie-break."""
     skip = set(skip or [])
-    parts = list(first)
-    for c in df.columns:
-        if c not in skip:
-            parts.extend(asc(c))
-    return parts
+    return [c for c in df.columns if c not in skip]
 
 
 def new_rows(staged: DataFrame, committed: DataFrame | None, key: str | list[str]) -> DataFrame:

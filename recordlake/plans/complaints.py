@@ -27,7 +27,7 @@ from recordlake.functions import (
     tag_fraction,
     yes_no,
 )
-from recordlake.operators.records import keep_first, keep_valid, new_rows, total_order
+from recordlake.operators.records import keep_first, keep_valid, new_rows, tie_break_columns
 
 # The fifteen columns of a complaint record as received.
 SOURCE_COLUMNS = [
@@ -104,20 +104,33 @@ def ingest(df: DataFrame, salt: str = DEFAULT_SALT, seed: int = DEFAULT_SEED, at
     return _ordered(out, RAW_COLUMNS)
 
 
-def newest_order(df: DataFrame) -> list[Column]:
-    """Newest first: greatest ``ingested_at``, then greatest ``drop_file``, then least other columns."""
+def newest_order(df: DataFrame) -> tuple[list[Column], list[str]]:
+    """Newest first: greatest ``ingested_at``, then greatest ``drop_file``, then least other columns.
+
+    Returns the sort-key parts and the tie-break columns for ``keep_first``.
+    """
     first = desc_time("ingested_at") + (desc_text("drop_file") if "drop_file" in df.columns else [])
-    return total_order(df, first, skip=["ingested_at", "drop_file"])
+    return first, tie_break_columns(df, skip=["ingested_at", "drop_file"])
 
 
-def validate(df: DataFrame) -> DataFrame:
-    """Valid rows, then the newest row per ``complaint_id``.
+def validate(df: DataFrame, batch_keys: list[str] | None = None) -> DataFrame:
+    """Valid rows, then the newest row per ``complaint_id`` (within each ``batch_keys`` group).
 
     Validity is judged before choosing, so an older valid row beats a newer
     invalid one. The choice does not depend on row order.
+
+    Written as one aggregate: within an id, valid rows sort before invalid
+    ones, and an id whose first row is invalid had no valid row at all and is
+    dropped afterwards. This is the same result as filtering first, but the
+    message (often an expensive redaction upstream) is not re-evaluated in a
+    pushed-down filter.
     """
-    valid = keep_valid(df, not_null=["complaint_id"], non_empty=["consumer_message"])
-    return keep_first(valid, ["complaint_id"], newest_order(valid))
+    batch_keys = list(batch_keys or [])
+    with_id = keep_valid(df, not_null=["complaint_id"], non_empty=[])
+    empty = F.coalesce(F.length(F.col("consumer_message")), F.lit(0)) == F.lit(0)
+    order, ties = newest_order(with_id.drop(*batch_keys))
+    first = keep_first(with_id, [*batch_keys, "complaint_id"], [empty] + order, ties)
+    return keep_valid(first, not_null=[], non_empty=["consumer_message"])
 
 
 def refine(df: DataFrame) -> DataFrame:
@@ -144,7 +157,7 @@ def commit(staged: DataFrame, committed: DataFrame | None, at: dt.datetime | Col
     greatest ``landed_at`` of the staged batch, computed once as a scalar
     subquery. A missing target (None) counts as empty.
     """
-    latest = keep_first(staged, ["complaint_id"], newest_order(staged))
+    latest = keep_first(staged, ["complaint_id"], *newest_order(staged))
     fresh = new_rows(latest, committed, "complaint_id")
     if at is None:
         stamp = staged.select(F.max("landed_at")).scalar()

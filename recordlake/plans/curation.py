@@ -29,9 +29,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlake.functions import utc_date
+from recordlake.functions import utc_date, year_month
 from recordlake.operators.entities import ENTITY_FIELDS, PARTITION_COLUMNS, collection_schema, extract_entities
-from recordlake.operators.records import keep_first, new_rows_small_batch, sort_by_key
+from recordlake.operators.records import keep_first, new_rows_small_batch, tie_break_columns
 from recordlake.plans.complaints import (
     COMMITTED_COLUMNS,
     DEFAULT_SALT,
@@ -95,61 +95,99 @@ def pool_schema(extra: list[str] | None = None) -> str:
     return ", ".join(cols)
 
 
-def curate_batch(
+LANDING_DAY = "landing_day"
+
+
+def curate(
     spark: SparkSession,
-    batch: DataFrame,
-    lake: LakeLayout,
+    drops: DataFrame,
+    lake_root: str,
     salt: str = DEFAULT_SALT,
     seed: int = DEFAULT_SEED,
     extra: list[str] | None = None,
     at: dt.datetime | None = None,
-) -> int:
-    """Curate one batch of landed rows into the lake; returns the rows committed.
-
-    ``batch`` has the drop columns (``drop_file``, ``landed_at`` and the source
-    columns, plus any ``extra`` text columns). Rows of files not ending in
-    '.csv' are ignored; a batch without such rows changes nothing.
-    ``committed_at`` is ``at``, by default the greatest ``landed_at`` of the
-    refined batch (the run clock).
+    one_batch: bool = False,
+) -> LakeLayout:
+    """Curate landed rows into the lake, every landing day as its own batch, in one pass.
+
+    The daily rules, stated over all pending days at once:
+
+    * raw, trusted and refined staged tables are written per landing day
+      (partitioned by ``landing_day``); each stage reads the previous one back
+      and removes it once written;
+    * validation keeps the newest valid row per (day, complaint id);
+    * a collection stores a complaint id on the first day it is the newest
+      row of its entity, and never an id it already holds;
+    * the pool gets each new complaint id once, in the version of the first
+      day it was valid, with ``committed_at`` that day's greatest refined
+      ``landed_at`` (the run clock of that day);
+    * the pool is appended last.
+
+    This equals running the days one after another in ascending order (see
+    ``curate_day_by_day``), in a fixed number of Spark jobs however many days
+    are pending. With ``one_batch`` all rows form a single batch instead
+    (a later correction then wins) and ``at`` overrides the clock.
+    Rows of files not ending in '.csv' are ignored.
     """
+    lake = LakeLayout(lake_root)
     run_id = uuid.uuid4().hex[:12]
     raw_path = lake.staged("raw", run_id)
     trusted_path = lake.staged("trusted", run_id)
     refined_path = lake.staged("refined", run_id)
+    day = F.lit(dt.date(1970, 1, 1)) if one_batch else utc_date("landed_at")
 
-    append_table(ingest(csv_only(batch), salt, seed), raw_path)
-    raw = spark.read.parquet(raw_path)
+    ingest(csv_only(drops), salt, seed).withColumn(LANDING_DAY, day).write.mode("append").partitionBy(LANDING_DAY).parquet(raw_path)
+    raw = read_table(spark, raw_path)
+    if raw is None:
+        return lake
 
-    append_table(validate(raw), trusted_path)
+    validate(raw, [LANDING_DAY]).write.mode("append").partitionBy(LANDING_DAY).parquet(trusted_path)
     remove_own_path(spark, raw_path)
     trusted = spark.read.parquet(trusted_path)
 
-    append_table(sort_by_key(refine(trusted), "complaint_id"), refined_path)
+    refined_out = refine(trusted).orderBy(F.col(LANDING_DAY), F.col("complaint_id").asc_nulls_last())
+    refined_out.write.mode("append").partitionBy(LANDING_DAY).parquet(refined_path)
     remove_own_path(spark, trusted_path)
     refined = spark.read.parquet(refined_path)
 
     for name, fields in ENTITY_FIELDS.items():
         existing = read_table(spark, lake.collection(name), collection_schema(fields))
-        append_partitioned(extract_entities(refined, fields, existing), lake.collection(name), PARTITION_COLUMNS)
-
-    stats = refined.agg(F.count(F.lit(1)).alias("ids"), F.max("landed_at").alias("clock")).first()
-    committed = 0
-    if stats["ids"]:
-        pool = read_table(spark, lake.pool, pool_schema(extra))
-        # The run's refined table is already one row per id (validate), so the
-        # commit only removes ids the pool holds and stamps the clock.
-        fresh = new_rows_small_batch(refined, pool, "complaint_id", stats["ids"], BROADCAST_BATCH_IDS)
-        clock = at if at is not None else stats["clock"]
-        delta = fresh.withColumn("committed_at", F.lit(clock).cast("timestamp"))
-        delta = delta.select(*COMMITTED_COLUMNS, *[c for c in delta.columns if c not in COMMITTED_COLUMNS])
-        # Materialise the delta in the shared checkpoint folder before appending
-        # to the table it was anti-joined against, so no recomputation after
-        # the append can see its own rows.
-        delta = delta.checkpoint(eager=True)
-        committed = delta.count()
-        append_table(delta, lake.pool)
+        append_partitioned(_first_day_entities(refined, fields, existing), lake.collection(name), PARTITION_COLUMNS)
+
+    pool = read_table(spark, lake.pool, pool_schema(extra))
+    delta = _first_day_commits(refined, pool, at)
+    # Materialise the delta in the shared checkpoint folder before appending
+    # to the table it was anti-joined against, so no recomputation after the
+    # append can see its own rows.
+    delta = delta.checkpoint(eager=True)
+    append_table(delta, lake.pool)
     remove_own_path(spark, refined_path)
-    return committed
+    return lake
+
+
+def _first_day_entities(refined: DataFrame, fields: list[str], existing: DataFrame) -> DataFrame:
+    """Collection rows of all pending days: newest per (day, entity), first day per complaint id."""
+    cols = ["complaint_id", *fields, "date_received", "ingested_at"]
+    per_day = extract_entities(refined.select(LANDING_DAY, *cols), [LANDING_DAY, *fields]).select(LANDING_DAY, *cols)
+    # A complaint id is the newest row of at most one entity per day; a later
+    # day's row for an id already stored is excluded, so the first day wins.
+    first = keep_first(per_day, ["complaint_id"], [F.col(LANDING_DAY)], tie_break_columns(per_day, skip=[LANDING_DAY]))
+    out = first.select(*cols, *year_month("ingested_at"))
+    return out.join(existing.select("complaint_id"), "complaint_id", "left_anti").select(*cols, "year", "month")
+
+
+def _first_day_commits(refined: DataFrame, pool: DataFrame, at: dt.datetime | None) -> DataFrame:
+    """Pool rows to append: each new id once, in its first valid day's version, stamped with that day's clock."""
+    clocks = refined.groupBy(F.col(LANDING_DAY).alias("_clock_day")).agg(F.max("landed_at").alias("_clock"))
+    first = keep_first(refined, ["complaint_id"], [F.col(LANDING_DAY)], [])
+    # The refined row count (from Parquet footers) bounds the distinct ids.
+    fresh = new_rows_small_batch(first, pool, "complaint_id", refined.count(), BROADCAST_BATCH_IDS)
+    # One clock row per landing day of the batch: a calendar-bounded table.
+    stamped = fresh.join(F.broadcast(clocks), fresh[LANDING_DAY] == clocks["_clock_day"])
+    stamp = F.lit(at).cast("timestamp") if at is not None else F.col("_clock")
+    out = stamped.withColumn("committed_at", stamp)
+    extras = [c for c in refined.columns if c not in COMMITTED_COLUMNS and c != LANDING_DAY]
+    return out.select(*COMMITTED_COLUMNS, *extras)
 
 
 def landing_days(batch: DataFrame) -> list[dt.date]:
@@ -158,7 +196,7 @@ def landing_days(batch: DataFrame) -> list[dt.date]:
     return [r["day"] for r in days.collect()]
 
 
-def curate(
+def curate_day_by_day(
     spark: SparkSession,
     drops: DataFrame,
     lake_root: str,
@@ -166,17 +204,18 @@ def curate(
     seed: int = DEFAULT_SEED,
     extra: list[str] | None = None,
 ) -> LakeLayout:
-    """The daily curation over every landed day, oldest first, into ``lake_root``.
+    """The daily curation run one landing day at a time, oldest first.
 
-    Each day's rows are selected with a range predicate on ``landed_at``, which
-    Parquet scans push down, then curated by ``curate_batch``.
+    Gives the same tables as ``curate``; useful to catch up a backlog with
+    bounded work per run. Each day's rows are selected with a range predicate
+    on ``landed_at``, which Parquet scans push down.
     """
     lake = LakeLayout(lake_root)
     for day in landing_days(drops):
         start = dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc)
         end = start + dt.timedelta(days=1)
         rows = drops.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end)))
-        curate_batch(spark, rows, lake, salt, seed, extra)
+        curate(spark, rows, lake_root, salt, seed, extra)
     return lake
 
 
@@ -201,8 +240,7 @@ def rebuild(
     for more in sources[1:]:
         batch = batch.unionByName(more, allowMissingColumns=True)
     clock = batch.agg(F.max("landed_at")).first()[0]
-    curate_batch(spark, batch, lake, salt, seed, at=clock)
-    return lake
+    return curate(spark, batch, out_root, salt, seed, at=clock, one_batch=True)
 
 
 def read_pool(spark: SparkSession, lake: LakeLayout, extra: list[str] | None = None) -> DataFrame:
@@ -210,6 +248,11 @@ def read_pool(spark: SparkSession, lake: LakeLayout, extra: list[str] | None = N
     return read_table(spark, lake.pool, pool_schema(extra)).select(*COMMITTED_COLUMNS, *(extra or []))
 
 
+def read_collection(spark: SparkSession, lake: LakeLayout, name: str) -> DataFrame:
+    """A collection a job wrote (empty when none was written)."""
+    return read_table(spark, lake.collection(name), collection_schema(ENTITY_FIELDS[name]))
+
+
 def curate_daily(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Run the daily curation over all landed drops into a fresh lake; return its pool."""
     drops = spark.read.parquet(table_path(lake_dir, "complaint_drops"))
@@ -253,8 +296,8 @@ def single_pass_pool(drops: DataFrame, salt: str = DEFAULT_SALT, seed: int = DEF
     )
     refined = refined.withColumn("_day", utc_date("landed_at"))
     clocks = refined.groupBy(F.col("_day").alias("_clock_day")).agg(F.max("landed_at").alias("committed_at"))
-    order = [F.col("_day").isNull(), F.col("_day")] + newest_order(refined)
-    first = keep_first(refined, ["complaint_id"], order)
+    order, ties = newest_order(refined.drop("_day"))
+    first = keep_first(refined, ["complaint_id"], [F.col("_day").isNull(), F.col("_day")] + order, ties)
     joined = first.join(F.broadcast(clocks), first["_day"] == clocks["_clock_day"], "inner")
     return joined.select(*COMMITTED_COLUMNS)
 
@@ -264,7 +307,7 @@ __all__ = [
     "FILE_COLUMNS",
     "LakeLayout",
     "curate",
-    "curate_batch",
+    "curate_day_by_day",
     "curate_daily",
     "curate_landing_files",
     "landing_days",

@@ -32,6 +32,19 @@ def test_rebuild_matches_sql(spark, data_root):
         assert_same(C.rebuild_lake(spark, sf_dir), duck(sf_dir), C.REBUILD_LAKE_SQL)
 
 
+def test_one_pass_equals_day_by_day(spark, data_root):
+    from recordlake.session import fresh_dir
+
+    drops = spark.read.parquet(f"{data_root}/odd/complaint_drops.parquet")
+    one = C.curate(spark, drops, fresh_dir(spark, "one-pass"))
+    daily = C.curate_day_by_day(spark, drops, fresh_dir(spark, "day-by-day"))
+    assert sorted(spark_rows(C.read_pool(spark, one)), key=str) == sorted(spark_rows(C.read_pool(spark, daily)), key=str)
+    for name in ("users", "products", "sub_products", "addresses", "channels"):
+        a = sorted(spark_rows(C.read_collection(spark, one, name)), key=str)
+        b = sorted(spark_rows(C.read_collection(spark, daily, name)), key=str)
+        assert a == b, name
+
+
 def test_rerun_adds_nothing(spark, sf0001, scratch):
     drops = spark.read.parquet(f"{sf0001}/complaint_drops.parquet")
     lake = C.curate(spark, drops, scratch)
