@@ -47,7 +47,7 @@ from recordlake.plans.complaints import (
 from recordlake.plans.drops_reports import _CLEAN_SQL, _DATE_SQL, _INGEST_CTE, _YES_NO_SQL
 from recordlake.session import fresh_dir
 from recordlake.sources.landing import parse_csv_content
-from recordlake.sources.tables import append_partitioned, append_table, read_table, table_path
+from recordlake.sources.tables import append_partitioned, append_table, read_table, spread, table_path
 
 # Batches whose distinct ids fit this bound probe the pool through a broadcast
 # of the batch ids instead of shuffling the pool's id column.
@@ -136,12 +136,13 @@ def curate(
     refined_path = lake.staged("refined", run_id)
     day = F.lit(dt.date(1970, 1, 1)) if one_batch else utc_date("landed_at")
 
-    ingest(csv_only(drops), salt, seed).withColumn(LANDING_DAY, day).write.mode("append").partitionBy(LANDING_DAY).parquet(raw_path)
+    raw_rows = ingest(csv_only(spread(drops)), salt, seed).withColumn(LANDING_DAY, day)
+    append_partitioned(raw_rows, raw_path, [LANDING_DAY])
     raw = read_table(spark, raw_path)
     if raw is None:
         return lake
 
-    validate(raw, [LANDING_DAY]).write.mode("append").partitionBy(LANDING_DAY).parquet(trusted_path)
+    append_partitioned(validate(raw, [LANDING_DAY]), trusted_path, [LANDING_DAY])
     remove_own_path(spark, raw_path)
     trusted = spark.read.parquet(trusted_path)
 

@@ -26,12 +26,12 @@ from recordlake.plans.complaints import (
     validate,
 )
 from recordlake.sources.landing import parse_csv_content
-from recordlake.sources.tables import table_path
+from recordlake.sources.tables import spread, table_path
 
 
 def drops(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Every landed drop row."""
-    return spark.read.parquet(table_path(lake_dir, "complaint_drops"))
+    """Every landed drop row, spread over the cores when the scan is narrow."""
+    return spread(spark.read.parquet(table_path(lake_dir, "complaint_drops")))
 
 
 def pseudonymize_drops(spark: SparkSession, lake_dir: str) -> DataFrame:

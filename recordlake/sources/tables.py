@@ -38,10 +38,29 @@ def append_table(df: DataFrame, path: str) -> None:
 
 
 def append_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Append to a Parquet table laid out in folders by ``by`` (e.g. year, month)."""
-    df.write.mode("append").partitionBy(*by).parquet(path)
+    """Append to a Parquet table laid out in folders by ``by`` (e.g. year, month).
+
+    Rows are first rebalanced on ``by``: adaptive execution packs small
+    folders into few tasks and splits a large one over several, so each
+    folder gets a few well-sized files rather than one per input task.
+    """
+    df.hint("rebalance", *by).write.mode("append").partitionBy(*by).parquet(path)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace the whole table."""
     df.write.mode("overwrite").parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer partitions than cores.
+
+    A table stored as one large row group scans as a single task, so
+    CPU-heavy row work after it (redaction, hashing) would run on one core.
+    Large tables already scan as many partitions and are left as they are,
+    so this adds a shuffle only where it buys parallelism.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
