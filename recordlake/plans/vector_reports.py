@@ -146,3 +146,22 @@ def issue_label_cohesion(spark: SparkSession, lake_dir: str) -> DataFrame:
     ws = recent_per_product(spark, lake_dir)
     clusters = cluster_recent_issues(spark, lake_dir)
     return label_cohesion(ws.join(clusters, "complaint_id"), "issue", "cluster", "tags_trusted_labels")
+
+
+def _label_agreement(propagated: DataFrame, label: str) -> DataFrame:
+    """Per own label: untrusted complaints, how many got their own label back, and that share."""
+    same = F.col(label).eqNullSafe(F.col(f"propagated_{label}"))
+    return propagated.groupBy(label).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(same).alias("agree"),
+    ).withColumn("agreement", F.col("agree") / F.col("n"))
+
+
+def product_label_agreement(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How often an untrusted complaint's product equals that of its most similar trusted complaint, per product."""
+    return _label_agreement(propagate_product_labels(spark, lake_dir), "product")
+
+
+def issue_label_agreement(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How often an untrusted complaint's issue equals that of its most similar trusted complaint, per issue."""
+    return _label_agreement(propagate_issue_labels(spark, lake_dir), "issue")

@@ -133,3 +133,13 @@ def test_cohesion_shares_sum_to_one(spark, sf001):
     for r in rows:
         totals[r["product"]] = totals.get(r["product"], 0.0) + r.share
     assert all(abs(v - 1.0) < 1e-9 for v in totals.values())
+
+
+def test_label_agreement_counts_propagation(spark, sf001):
+    props = V.propagate_product_labels(spark, sf001).collect()
+    want = {}
+    for r in props:
+        n, a = want.get(r["product"], (0, 0))
+        want[r["product"]] = (n + 1, a + (r["product"] == r.propagated_product))
+    got = {r["product"]: (r.n, r.agree) for r in V.product_label_agreement(spark, sf001).collect()}
+    assert got == want
