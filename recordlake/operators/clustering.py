@@ -73,9 +73,10 @@ def project_2d(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     """Two coordinates per row: projections of its unit vector on the top two principal axes.
 
     MLlib's PCA fits the covariance matrix (centred) and projects without
-    centring, so ``x = v . e1`` and ``y = v . e2``.
+    centring, so ``x = v . e1`` and ``y = v . e2``. The input is written to
+    the checkpoint folder first: fitting makes several passes over it.
     """
-    rows = df.select(F.col(id_col), array_to_vector(l2_normalize(vec_col)).alias("features"))
+    rows = df.select(F.col(id_col), array_to_vector(l2_normalize(vec_col)).alias("features")).checkpoint(eager=True)
     model = PCA(k=2, inputCol="features", outputCol="xy").fit(rows)
     xy = vector_to_array(F.col("xy"))
     return model.transform(rows).select(F.col(id_col), xy[0].alias("x"), xy[1].alias("y"))

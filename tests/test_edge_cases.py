@@ -193,3 +193,19 @@ def test_histogram_maximum_and_constant(spark):
     assert [(r.bin, r.lower, r.upper, r.n) for r in const] == [(1, 3.0, 3.0, 2)]
     empty = histogram(spark.createDataFrame([(None,)], "x double"), "x", 20).collect()
     assert empty == []
+
+
+def test_pairwise_counts_each_pair_once_in_any_row_order(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    rows = [(f"id{i:03d}", rng.standard_normal(4).tolist()) for i in range(40)]
+    df = spark.createDataFrame(rows, "id string, v array<double>").repartition(5).orderBy(F.rand(11))
+    from recordlake.operators.similarity import pairwise_similarity
+
+    got = pairwise_similarity(df, "id", "v", chunk_rows=7).collect()
+    assert len(got) == 40 * 39 // 2
+    assert [(r.i, r.j) for r in got] == sorted((r.i, r.j) for r in got)
+    vecs = {i: np.asarray(v) / np.linalg.norm(v) for i, v in rows}
+    assert all(r.i < r.j and abs(float(vecs[r.i] @ vecs[r.j]) - r.dot) < 1e-9 for r in got)
+    assert len({(r.i, r.j) for r in got}) == len(got)
