@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -94,9 +94,11 @@ def association_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     exploded = df.select(F.explode(cells).alias("cell")).select("cell.*")
     exploded = exploded.where(F.col("va").isNotNull() & F.col("vb").isNotNull())
     counts = exploded.groupBy("a", "b", "va", "vb").agg(F.count(F.lit(1)).alias("o"))
-    row_tot = counts.groupBy("a", "b", "va").agg(F.sum("o").alias("rt"))
-    col_tot = counts.groupBy("a", "b", "vb").agg(F.sum("o").alias("ct"))
-    cells_t = counts.join(row_tot, ["a", "b", "va"]).join(col_tot, ["a", "b", "vb"])
+    # Marginals over the contingency counts (one row per value pair, a small
+    # table), as windows rather than self-joins that would rescan the input.
+    cells_t = counts.withColumn("rt", F.sum("o").over(Window.partitionBy("a", "b", "va"))).withColumn(
+        "ct", F.sum("o").over(Window.partitionBy("a", "b", "vb"))
+    )
     terms = cells_t.groupBy("a", "b").agg(
         F.sum(F.col("o").cast("double") * F.col("o").cast("double") / (F.col("rt").cast("double") * F.col("ct").cast("double"))).alias("s"),
         F.sum("o").cast("long").alias("n"),
