@@ -29,8 +29,10 @@ from recordlake.functions.common import as_col
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # One CSV record: fields separated by commas, ending at a line break outside quotes.
 _RECORD = rf'(?:{_QUOTED}|[^,"\r\n]*+)(?:,(?:{_QUOTED}|[^,"\r\n]*+))*+'
-# One field of a record, after the separating comma (or at the start).
-_FIELD = rf'(?:^|,)({_QUOTED}|[^,"]*+)'
+# One field of a record, with the comma before it. Records get a leading
+# comma, so every field match consumes at least that comma: a zero-length
+# match would make the matcher step over the next separator.
+_FIELD = rf',({_QUOTED}|[^,"]*+)'
 
 
 def conform_name(col: Column | str) -> Column:
@@ -59,7 +61,7 @@ def _unquote(field: Column) -> Column:
 
 def csv_fields(record: Column | str) -> Column:
     """Array of the values of one record; quotes removed, empty fields NULL."""
-    return F.transform(F.regexp_extract_all(as_col(record), F.lit(_FIELD), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), as_col(record)), F.lit(_FIELD), 1), _unquote)
 
 
 def parse_csv_content(files: DataFrame, columns: list[str], content: str = "content", keep: list[str] | None = None) -> DataFrame:
