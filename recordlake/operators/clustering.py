@@ -45,27 +45,25 @@ def cluster_vectors(df: DataFrame, id_col: str, vec_col: str, k: int, seed: int
     ``Summarizer``) and a vectorised nearest-centre assignment; only the at
     most k centres travel to the driver and back.
     """
-    rows = df.select(F.col(id_col).cast("string").alias("id"), l2_normalize(vec_col).alias("vec"))
-    rows = rows.checkpoint(eager=True)
+    # Written once to the checkpoint folder: k-means makes many passes over it.
+    rows = df.select(F.col(id_col).cast("string").alias("id"), l2_normalize(vec_col).alias("vec")).checkpoint(eager=True)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster").fit(
         rows.select("id", array_to_vector("vec").alias("features"))
     )
     assigned = model.transform(rows.select("id", "vec", array_to_vector("vec").alias("features"))).select(
         "id", "vec", F.col("cluster").cast("int").alias("cluster")
     )
+    assigned = assigned.checkpoint(eager=True)
     for _ in range(refine_rounds):
-        assigned = assigned.checkpoint(eager=True)
         means = assigned.groupBy("cluster").agg(Summarizer.mean(array_to_vector("vec")).alias("center")).collect()
         centers = np.array([r["center"].toArray() for r in means])
         labels = np.array([r["cluster"] for r in means])
         moved = assigned.withColumnRenamed("cluster", "_old").mapInPandas(
             _nearest_center_task(centers, labels), "id string, vec array<double>, _old int, cluster int"
         )
-        moved = moved.checkpoint(eager=True)
-        changed = moved.where(F.col("cluster") != F.col("_old")).count()
-        assigned = moved.select("id", "vec", "cluster")
-        if changed == 0:
+        if moved.where(F.col("cluster") != F.col("_old")).count() == 0:
             break
+        assigned = moved.select("id", "vec", "cluster").checkpoint(eager=True)
     return assigned.select(F.col("id").alias(id_col), F.col("cluster").cast("int").alias("cluster"))
 
 

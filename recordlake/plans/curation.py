@@ -141,15 +141,16 @@ def curate(
     raw = read_table(spark, raw_path)
     if raw is None:
         return lake
+    raw = spread(raw)
 
     append_partitioned(validate(raw, [LANDING_DAY]), trusted_path, [LANDING_DAY])
     remove_own_path(spark, raw_path)
-    trusted = spark.read.parquet(trusted_path)
+    trusted = spread(spark.read.parquet(trusted_path))
 
     refined_out = refine(trusted).orderBy(F.col(LANDING_DAY), F.col("complaint_id").asc_nulls_last())
     refined_out.write.mode("append").partitionBy(LANDING_DAY).parquet(refined_path)
     remove_own_path(spark, trusted_path)
-    refined = spark.read.parquet(refined_path)
+    refined = spread(spark.read.parquet(refined_path))
 
     for name, fields in ENTITY_FIELDS.items():
         existing = read_table(spark, lake.collection(name), collection_schema(fields))
