@@ -71,6 +71,20 @@ def fit_encoder(
     return Pipeline(stages=token_stages(text_col) + [w2v]).fit(src)
 
 
+def effective_min_count(df: DataFrame, text_col: str, min_count: int) -> int:
+    """``min_count``, lowered to the highest token frequency when no token reaches it.
+
+    Small training sets would otherwise leave Word2Vec without a vocabulary.
+    One distributed aggregate over the content tokens; raises when the
+    texts hold no token at all.
+    """
+    tokens = content_tokens(df.select(text_col), text_col, "_t").select(F.explode("_t").alias("_w"))
+    top = tokens.groupBy("_w").count().agg(F.max("count")).first()[0]
+    if top is None:
+        raise ValueError("the training texts hold no content token")
+    return int(min(min_count, top))
+
+
 def save_encoder(model: PipelineModel, path: str) -> None:
     """Persist a model; the path must be new (one path per training run)."""
     model.write().save(path)

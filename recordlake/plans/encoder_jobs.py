@@ -22,6 +22,7 @@ from recordlake.operators.encoder import (
     RECORDS_INLINE_LIMIT,
     content_tokens,
     default_partitions,
+    effective_min_count,
     encode_text,
     fit_encoder,
     latest_run,
@@ -56,7 +57,9 @@ def lineage_path(models_root: str) -> str:
 def train(spark: SparkSession, pool: DataFrame, models_root: str, min_count: int = 5, seed: int = ENCODER_SEED) -> DataFrame:
     """Fit a new encoder on the training subset, save it, append its log row; returns the log row.
 
-    An empty training subset fails the run before anything is written.
+    An empty training subset, or one without any content token, fails the run
+    before anything is written. Words must occur ``min_count`` times to enter
+    the vocabulary, or as often as the most frequent word when none does.
     """
     rows = training_subset(pool).select("complaint_id", "text_cleaned", "date_received", "committed_at")
     rows = rows.checkpoint(eager=True)
@@ -66,6 +69,7 @@ def train(spark: SparkSession, pool: DataFrame, models_root: str, min_count: int
     run_id = new_run_id()
     trained_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     parts = default_partitions(spark, n)
+    min_count = effective_min_count(rows, "text_cleaned", min_count)
     model = fit_encoder(rows, "text_cleaned", FEATURES, seed, min_count, parts)
     path = f"{models_root.rstrip('/')}/encoders/{MODEL_NAME}/run={run_id}"
     save_encoder(model, path)

@@ -75,3 +75,18 @@ def test_weekly_job_encodes_whole_pool(spark, sf001):
     pool = spark.read.parquet(f"{sf001}/complaint_pool.parquet")
     assert out.count() == pool.count() == out.select("complaint_id").distinct().count()
     assert out.where(F.size("features") != 128).count() == 0
+
+
+def test_tiny_training_set_still_gets_a_vocabulary(spark, sf0001, scratch):
+    pool = spark.read.parquet(f"{sf0001}/complaint_pool.parquet")
+    row = E.train(spark, pool, scratch).collect()[0]
+    assert "'min_count': " in row.training
+    model = load_encoder(row.model_weights_path)
+    assert encode_text(pool.limit(3), model).where(F.size("features") != 128).count() == 0
+
+
+def test_training_without_tokens_fails(spark, sf001, scratch):
+    pool = spark.read.parquet(f"{sf001}/complaint_pool.parquet").withColumn("text_cleaned", F.lit(""))
+    with pytest.raises(ValueError):
+        E.train(spark, pool, scratch)
+    assert E.read_log(spark, scratch) is None
