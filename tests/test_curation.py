@@ -89,3 +89,20 @@ def test_curate_landing_files_keeps_company(spark, sf001):
     pool = C.curate_landing_files(spark, sf001)
     assert pool.columns[-1] == "company"
     assert pool.count() == pool.select("complaint_id").distinct().count() > 0
+
+
+def test_curate_landing_files_matches_sql_over_python_parse(spark, sf001):
+    import pandas as pd
+
+    files = spark.read.parquet(f"{sf001}/landing_files.parquet").where(F.col("file_name").endswith(".csv")).collect()
+    records = []
+    for f in files:
+        for rec in _python_parse(f.content):
+            records.append({"drop_file": f.file_name, "landed_at": f.landed_at, **rec})
+    frame = pd.DataFrame.from_records(records)
+    con = duck(sf001)
+    con.register("parsed", frame)
+    con.execute("CREATE OR REPLACE VIEW complaint_drops AS SELECT drop_file, CAST(landed_at AS TIMESTAMPTZ) AS landed_at, "
+                + ", ".join(LANDING_COLUMNS[:-1]) + " FROM parsed")
+    got = C.curate_landing_files(spark, sf001).drop("company")
+    assert_same(got, con, C.CURATE_DAILY_SQL)

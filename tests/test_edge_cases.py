@@ -209,3 +209,20 @@ def test_pairwise_counts_each_pair_once_in_any_row_order(spark):
     vecs = {i: np.asarray(v) / np.linalg.norm(v) for i, v in rows}
     assert all(r.i < r.j and abs(float(vecs[r.i] @ vecs[r.j]) - r.dot) < 1e-9 for r in got)
     assert len({(r.i, r.j) for r in got}) == len(got)
+
+
+def test_approx_neighbors_of_zero_vectors_are_least_other_ids(spark):
+    import numpy as np
+
+    from recordlake.operators.similarity import approx_nearest_neighbors
+
+    rng = np.random.default_rng(9)
+    rows = [(f"v{i:02d}", rng.standard_normal(6).tolist()) for i in range(30)]
+    rows += [("a00", [0.0] * 6), ("v05x", [0.0] * 6)]
+    df = spark.createDataFrame(rows, "id string, v array<double>")
+    got = {}
+    for r in approx_nearest_neighbors(df, "id", "v", k=3, tables=4, bits=2).collect():
+        got.setdefault(r.complaint_id, []).append((r.rank, r.neighbor_id, r.score))
+    assert sorted(got["a00"]) == [(1, "v00", 0.0), (2, "v01", 0.0), (3, "v02", 0.0)]
+    assert sorted(got["v05x"]) == [(1, "a00", 0.0), (2, "v00", 0.0), (3, "v01", 0.0)]
+    assert all(n != q for q, ns in got.items() for _, n, _ in ns)

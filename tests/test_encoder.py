@@ -90,3 +90,11 @@ def test_training_without_tokens_fails(spark, sf001, scratch):
     with pytest.raises(ValueError):
         E.train(spark, pool, scratch)
     assert E.read_log(spark, scratch) is None
+
+
+def test_check_logged_encoder_compares_five_complaints(spark, sf001):
+    rows = E.check_logged_encoder(spark, sf001).collect()
+    assert len(rows) == 10
+    ids = sorted(r.complaint_id for r in spark.read.parquet(f"{sf001}/complaint_pool.parquet").select("complaint_id").collect())[:5]
+    assert {r.i for r in rows} | {r.j for r in rows} == set(ids)
+    assert all(r.i < r.j and -1 - 1e-9 <= r.dot <= 1 + 1e-9 for r in rows)
