@@ -152,12 +152,14 @@ def curate(
     remove_own_path(spark, trusted_path)
     refined = spread(spark.read.parquet(refined_path))
 
+    # The refined row count (from Parquet footers) bounds the ids of this run.
+    batch_rows = refined.count()
     for name, fields in ENTITY_FIELDS.items():
         existing = read_table(spark, lake.collection(name), collection_schema(fields))
-        append_partitioned(_first_day_entities(refined, fields, existing), lake.collection(name), PARTITION_COLUMNS)
+        append_partitioned(_first_day_entities(refined, fields, existing, batch_rows), lake.collection(name), PARTITION_COLUMNS)
 
     pool = read_table(spark, lake.pool, pool_schema(extra))
-    delta = _first_day_commits(refined, pool, at)
+    delta = _first_day_commits(refined, pool, at, batch_rows)
     # Materialise the delta in the shared checkpoint folder before appending
     # to the table it was anti-joined against, so no recomputation after the
     # append can see its own rows.
@@ -167,7 +169,7 @@ def curate(
     return lake
 
 
-def _first_day_entities(refined: DataFrame, fields: list[str], existing: DataFrame) -> DataFrame:
+def _first_day_entities(refined: DataFrame, fields: list[str], existing: DataFrame, batch_rows: int) -> DataFrame:
     """Collection rows of all pending days: newest per (day, entity), first day per complaint id."""
     cols = ["complaint_id", *fields, "date_received", "ingested_at"]
     per_day = extract_entities(refined.select(LANDING_DAY, *cols), [LANDING_DAY, *fields]).select(LANDING_DAY, *cols)
@@ -175,15 +177,15 @@ def _first_day_entities(refined: DataFrame, fields: list[str], existing: DataFra
     # day's row for an id already stored is excluded, so the first day wins.
     first = keep_first(per_day, ["complaint_id"], [F.col(LANDING_DAY)], tie_break_columns(per_day, skip=[LANDING_DAY]))
     out = first.select(*cols, *year_month("ingested_at"))
-    return out.join(existing.select("complaint_id"), "complaint_id", "left_anti").select(*cols, "year", "month")
+    # The collection grows with every run; probe it with the run's ids rather than shuffling it.
+    return new_rows_small_batch(out, existing, "complaint_id", batch_rows, BROADCAST_BATCH_IDS).select(*cols, "year", "month")
 
 
-def _first_day_commits(refined: DataFrame, pool: DataFrame, at: dt.datetime | None) -> DataFrame:
+def _first_day_commits(refined: DataFrame, pool: DataFrame, at: dt.datetime | None, batch_rows: int) -> DataFrame:
     """Pool rows to append: each new id once, in its first valid day's version, stamped with that day's clock."""
     clocks = refined.groupBy(F.col(LANDING_DAY).alias("_clock_day")).agg(F.max("landed_at").alias("_clock"))
     first = keep_first(refined, ["complaint_id"], [F.col(LANDING_DAY)], [])
-    # The refined row count (from Parquet footers) bounds the distinct ids.
-    fresh = new_rows_small_batch(first, pool, "complaint_id", refined.count(), BROADCAST_BATCH_IDS)
+    fresh = new_rows_small_batch(first, pool, "complaint_id", batch_rows, BROADCAST_BATCH_IDS)
     # One clock row per landing day of the batch: a calendar-bounded table.
     stamped = fresh.join(F.broadcast(clocks), fresh[LANDING_DAY] == clocks["_clock_day"])
     stamp = F.lit(at).cast("timestamp") if at is not None else F.col("_clock")
