@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordlake.functions.common import as_col
+from recordlake.functions.common import as_col, desc_text, desc_time
 
 
 def keep_valid(df: DataFrame, not_null: list[str], non_empty: list[str]) -> DataFrame:
@@ -54,6 +54,35 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column], tie_break: l
     return best.select(*[F.col(f"_best._v_{c}").alias(c) for c in cols])
 
 
+def keep_latest(df: DataFrame, keys: str | list[str], order: str, tiebreak: list[str] | None = None) -> DataFrame:
+    """Newest row per key: greatest ``order`` (NULL last), then least ``tiebreak`` columns.
+
+    Without ``tiebreak`` every other column breaks ties, so the winner never
+    depends on row order. NULL keys form one group.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    ties = tiebreak if tiebreak is not None else tie_break_columns(df, skip=[*keys, order])
+    dtype = dict(df.dtypes)[order]
+    if dtype in ("timestamp", "timestamp_ntz", "date"):
+        first = desc_time(order)
+    elif dtype == "string":
+        first = desc_text(order)
+    else:
+        first = [F.col(order).isNull(), -F.col(order)]
+    return keep_first(df, keys, first, ties)
+
+
+def stamp(df: DataFrame, name: str, at=None) -> DataFrame:
+    """Add an audit time column: ``at`` if given, else the query's current time (one value per query)."""
+    value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    return df.withColumn(name, value)
+
+
+def distinct_keys(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct values of a column subset (NULL is a value)."""
+    return df.select(*cols).distinct()
+
+
 def tie_break_columns(df: DataFrame, skip: list[str] | None = None) -> list[str]:
     """Every column except ``skip``, in table order: a total tie-break."""
     skip = set(skip or [])

@@ -1,6 +1,7 @@
 """Sources and sinks: Parquet tables and raw CSV landing files."""
 
 from recordlake.sources.landing import (
+    conform_columns,
     conform_name,
     csv_fields,
     csv_records,
@@ -14,6 +15,7 @@ from recordlake.sources.tables import append_partitioned, append_table, overwrit
 __all__ = [
     "append_partitioned",
     "append_table",
+    "conform_columns",
     "conform_name",
     "csv_fields",
     "csv_records",

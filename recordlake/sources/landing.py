@@ -117,16 +117,19 @@ def read_csv(spark: SparkSession, landing_dir: str, columns: list[str], glob: st
     return parse_csv_content(scan_landing(spark, landing_dir, glob), columns, keep=["file_name", "landed_at"])
 
 
+def conform_columns(df: DataFrame) -> DataFrame:
+    """Rename a table's columns to lower snake case; two names that conform alike are an error."""
+    names = [conform_name_text(c) for c in df.columns]
+    if len(set(names)) != len(names):
+        raise ValueError(f"column names collide after conforming: {df.columns}")
+    return df.toDF(*names)
+
+
 def union_conformed(dfs: list[DataFrame]) -> DataFrame:
     """Merge tables whose column names disagree in spelling, order or presence.
 
     Names are conformed to lower snake case; two names that conform to the
     same name in one table are an error; columns missing from a table are NULL.
     """
-    renamed = []
-    for df in dfs:
-        names = [conform_name_text(c) for c in df.columns]
-        if len(set(names)) != len(names):
-            raise ValueError(f"column names collide after conforming: {df.columns}")
-        renamed.append(df.toDF(*names))
+    renamed = [conform_columns(df) for df in dfs]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), renamed)

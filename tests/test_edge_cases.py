@@ -226,3 +226,18 @@ def test_approx_neighbors_of_zero_vectors_are_least_other_ids(spark):
     assert sorted(got["a00"]) == [(1, "v00", 0.0), (2, "v01", 0.0), (3, "v02", 0.0)]
     assert sorted(got["v05x"]) == [(1, "a00", 0.0), (2, "v00", 0.0), (3, "v01", 0.0)]
     assert all(n != q for q, ns in got.items() for _, n, _ in ns)
+
+
+def test_keep_latest_stamp_distinct_keys_and_conform(spark):
+    from recordlake.operators.records import distinct_keys, keep_latest, stamp
+    from recordlake.sources.landing import conform_columns
+
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    df = spark.createDataFrame([("k", t1, "old"), ("k", t2, "new"), ("k", None, "none"), (None, t1, "n")], "k string, t timestamp, v string")
+    got = {r.k: r.v for r in keep_latest(df, "k", "t").collect()}
+    assert got == {"k": "new", None: "n"}
+    stamped = stamp(df, "at", dt.datetime(2024, 5, 1)).select("at").distinct().collect()
+    assert [r.at for r in stamped] == [dt.datetime(2024, 5, 1)]
+    assert stamp(df, "now").select("now").distinct().count() == 1
+    assert distinct_keys(df, ["k"]).count() == 2
+    assert conform_columns(spark.createDataFrame([(1,)], "`Timely response?` int")).columns == ["timely_response"]
