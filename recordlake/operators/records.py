@@ -18,7 +18,7 @@ from recordlake.functions.common import as_col, desc_text, desc_time
 def keep_valid(df: DataFrame, not_null: list[str], non_empty: list[str]) -> DataFrame:
     """Rows whose ``not_null`` columns are set and whose ``non_empty`` columns are neither NULL nor ''.
 
-    White space alone passes, as in the original validation. The text test
+    White space alone passes: a narrative of blanks is still a narrative. The text test
     is ``coalesce(length(c), 0) > 0``: one reference to the column and no
     inferred NOT NULL filter, so an expensive expression behind ``c`` (such as
     redaction pushed into the filter) is evaluated once.

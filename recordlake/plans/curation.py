@@ -324,7 +324,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) for the pools the jobs end with, stated in one pass.
+# SQL statements (DuckDB) of the pools the jobs end with, stated in one pass.
 
 _TIE_BREAK_SQL = """ingested_at DESC NULLS LAST, drop_file DESC NULLS LAST, landed_at NULLS LAST,
                customer_name NULLS LAST, consumer_message NULLS LAST, date_received NULLS LAST, product NULLS LAST,

@@ -189,7 +189,7 @@ def read_landing_files(spark: SparkSession, lake_dir: str) -> DataFrame:
     return parse_csv_content(files, LANDING_COLUMNS, keep=["file_name", "landed_at"])
 
 
-# Reference SQL for the stages above (DuckDB dialect). Each stage is a CTE
+# SQL statements of the stages above (DuckDB dialect). Each stage is a CTE
 # built on the previous one, mirroring how the stages chain.
 _REDACT_SQL = (
     "regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace({c}, "

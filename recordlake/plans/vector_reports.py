@@ -27,8 +27,9 @@ from recordlake.operators.similarity import (
 )
 from recordlake.sources.tables import table_path
 
-# Size of the similarity working set per product. The original analysis kept
-# ranks below 300, that is 299 rows per product.
+# Size of the similarity working set per product: ranks below 300, that is
+# 299 rows per product, enough to compare labels while keeping the exact
+# all-pairs work bounded.
 RECENT_PER_PRODUCT = 299
 NEIGHBORS = 5
 PRODUCT_CLUSTERS = 8

@@ -1,4 +1,4 @@
-"""Curation stages over landed drops against their reference SQL (DuckDB)."""
+"""Curation stages over landed drops against their SQL statements (DuckDB)."""
 
 from __future__ import annotations
 

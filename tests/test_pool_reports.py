@@ -1,4 +1,4 @@
-"""Pool reports against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Pool reports against their SQL statements, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
