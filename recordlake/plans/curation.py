@@ -47,7 +47,7 @@ from recordlake.plans.complaints import (
 from recordlake.plans.drops_reports import _CLEAN_SQL, _DATE_SQL, _INGEST_CTE, _YES_NO_SQL
 from recordlake.session import fresh_dir
 from recordlake.sources.landing import parse_csv_content
-from recordlake.sources.tables import append_partitioned, append_table, read_table, spread, table_path
+from recordlake.sources.tables import append_partitioned, append_table, read_existing, read_table, spread, table_path
 
 # Batches whose distinct ids fit this bound probe the pool through a broadcast
 # of the batch ids instead of shuffling the pool's id column.
@@ -155,10 +155,10 @@ def curate(
     # The refined row count (from Parquet footers) bounds the ids of this run.
     batch_rows = refined.count()
     for name, fields in ENTITY_FIELDS.items():
-        existing = read_table(spark, lake.collection(name), collection_schema(fields))
+        existing = read_existing(spark, lake.collection(name), collection_schema(fields))
         append_partitioned(_first_day_entities(refined, fields, existing, batch_rows), lake.collection(name), PARTITION_COLUMNS)
 
-    pool = read_table(spark, lake.pool, pool_schema(extra))
+    pool = read_existing(spark, lake.pool, pool_schema(extra))
     delta = _first_day_commits(refined, pool, at, batch_rows)
     # Materialise the delta in the shared checkpoint folder before appending
     # to the table it was anti-joined against, so no recomputation after the
@@ -169,7 +169,7 @@ def curate(
     return lake
 
 
-def _first_day_entities(refined: DataFrame, fields: list[str], existing: DataFrame, batch_rows: int) -> DataFrame:
+def _first_day_entities(refined: DataFrame, fields: list[str], existing: DataFrame | None, batch_rows: int) -> DataFrame:
     """Collection rows of all pending days: newest per (day, entity), first day per complaint id."""
     cols = ["complaint_id", *fields, "date_received", "ingested_at"]
     per_day = extract_entities(refined.select(LANDING_DAY, *cols), [LANDING_DAY, *fields]).select(LANDING_DAY, *cols)
@@ -181,7 +181,7 @@ def _first_day_entities(refined: DataFrame, fields: list[str], existing: DataFra
     return new_rows_small_batch(out, existing, "complaint_id", batch_rows, BROADCAST_BATCH_IDS).select(*cols, "year", "month")
 
 
-def _first_day_commits(refined: DataFrame, pool: DataFrame, at: dt.datetime | None, batch_rows: int) -> DataFrame:
+def _first_day_commits(refined: DataFrame, pool: DataFrame | None, at: dt.datetime | None, batch_rows: int) -> DataFrame:
     """Pool rows to append: each new id once, in its first valid day's version, stamped with that day's clock."""
     clocks = refined.groupBy(F.col(LANDING_DAY).alias("_clock_day")).agg(F.max("landed_at").alias("_clock"))
     first = keep_first(refined, ["complaint_id"], [F.col(LANDING_DAY)], [])

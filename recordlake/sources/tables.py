@@ -32,6 +32,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.createDataFrame([], schema)
 
 
+def read_existing(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """A target table read with ``schema``, or None when it is missing or holds no data files.
+
+    Lets a writer skip comparing against a target that does not exist yet.
+    """
+    if read_table(spark, path) is None:
+        return None
+    return read_table(spark, path, schema)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append to a Parquet table."""
     df.write.mode("append").parquet(path)
