@@ -13,7 +13,6 @@ here: products, channels and one very active customer are hot keys.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from recordlake.functions import desc_time, year_month
 from recordlake.operators.records import keep_first
@@ -91,10 +90,3 @@ def extract_channels(refined: DataFrame, existing: DataFrame | None = None) -> D
 def project_entity(df: DataFrame, fields: list[str]) -> DataFrame:
     """Id, entity fields, dates and partition columns of a refined table."""
     return df.select("complaint_id", *fields, "date_received", "ingested_at", *year_month("ingested_at"))
-
-
-def month_counts_of(collection: DataFrame, by: str = "state") -> DataFrame:
-    """Collection rows per received month and ``by`` (non-NULL)."""
-    from recordlake.operators.profile import monthly_counts
-
-    return monthly_counts(collection.where(F.col(by).isNotNull()), "date_received", by)

@@ -36,7 +36,6 @@ from recordlake.plans.complaints import (
     COMMITTED_COLUMNS,
     DEFAULT_SALT,
     DEFAULT_SEED,
-    FILE_COLUMNS,
     LANDING_COLUMNS,
     csv_only,
     ingest,
@@ -308,7 +307,6 @@ def single_pass_pool(drops: DataFrame, salt: str = DEFAULT_SALT, seed: int = DEF
 
 __all__ = [
     "BROADCAST_BATCH_IDS",
-    "FILE_COLUMNS",
     "LakeLayout",
     "curate",
     "curate_day_by_day",
