@@ -14,8 +14,10 @@ from recordlake.sources.landing import conform_name_text
 from tests.compare import assert_same, duck, spark_rows
 
 
-def test_curate_daily_matches_sql(spark, sf001):
-    assert_same(C.curate_daily(spark, sf001), duck(sf001), C.CURATE_DAILY_SQL)
+def test_curate_daily_matches_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        sf_dir = f"{data_root}/{folder}"
+        assert_same(C.curate_daily(spark, sf_dir), duck(sf_dir), C.CURATE_DAILY_SQL)
 
 
 def test_curate_daily_matches_single_pass(spark, data_root):
