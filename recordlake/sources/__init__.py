@@ -7,6 +7,7 @@ from recordlake.sources.landing import (
     csv_records,
     parse_csv_content,
     read_csv,
+    read_csv_by_layout,
     scan_landing,
     union_conformed,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "overwrite_table",
     "parse_csv_content",
     "read_csv",
+    "read_csv_by_layout",
     "read_table",
     "scan_landing",
     "table_path",

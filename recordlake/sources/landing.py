@@ -18,6 +18,7 @@ narratives). A file is parsed by one task, as any multi-line CSV must be.
 
 from __future__ import annotations
 
+import csv as csv_module
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,6 +118,85 @@ def read_csv(spark: SparkSession, landing_dir: str, columns: list[str], glob: st
     return parse_csv_content(scan_landing(spark, landing_dir, glob), columns, keep=["file_name", "landed_at"])
 
 
+def _header_lines(spark: SparkSession, landing_dir: str, glob: str) -> list[tuple[str, str]]:
+    """(path, first line) of every matching file, read through the Hadoop file system.
+
+    Only the header line of each file is read, so the driver handles one short
+    string per file, never file contents.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = jvm.org.apache.hadoop.fs.Path(landing_dir)
+    fs = base.getFileSystem(conf)
+    out = []
+    pending = [base]
+    while pending:
+        for status in fs.listStatus(pending.pop()):
+            path = status.getPath()
+            if status.isDirectory():
+                pending.append(path)
+                continue
+            if not jvm.org.apache.hadoop.fs.GlobPattern.compile(glob).matcher(path.getName()).matches():
+                continue
+            stream = fs.open(path)
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            try:
+                first = reader.readLine()
+            finally:
+                reader.close()
+            if first is not None:
+                out.append((path.toString(), first.lstrip("\ufeff")))
+    return out
+
+
+def read_csv_by_layout(spark: SparkSession, landing_dir: str, columns: list[str], glob: str = "*.csv") -> DataFrame | None:
+    """Read every matching CSV file of a folder with Spark's CSV scan, one scan per header layout.
+
+    Files are grouped by their header line; each group is one
+    ``spark.read.csv(multiLine=True)`` scan with an all-text schema in that
+    layout's column order, renamed to lower snake case, so columns are bound by
+    name across groups. Unlike ``read_csv`` no file is ever held as a single
+    row, so files of any size stream through. Output: ``file_name``,
+    ``landed_at`` (modification time) and ``columns`` as text, NULL where a
+    file lacks a column or a field is empty. None when no file matches.
+    """
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path, header in _header_lines(spark, landing_dir, glob):
+        names = tuple(conform_name_text(h) for h in next(csv_module.reader([header])))
+        layouts.setdefault(names, []).append(path)
+    parts = []
+    for names, paths in layouts.items():
+        if len(set(names)) != len(names):
+            raise ValueError(f"column names collide after conforming: {names}")
+        schema = ", ".join(f"`_c{i}` string" for i in range(len(names)))
+        scan = (
+            spark.read.schema(schema)
+            .option("header", "true")
+            .option("multiLine", "true")
+            .option("escape", '"')
+            .option("mode", "PERMISSIVE")
+            .csv(paths)
+        )
+        scan = scan.select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            *[F.col(f"_c{i}").alias(n) for i, n in enumerate(names)],
+        )
+        parts.append(
+            scan.select(
+                "file_name",
+                "landed_at",
+                *[
+                    (F.when(F.col(c) != F.lit(""), F.col(c)) if c in names else F.lit(None).cast("string")).alias(c)
+                    for c in columns
+                ],
+            )
+        )
+    if not parts:
+        return None
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def conform_columns(df: DataFrame) -> DataFrame:
     """Rename a table's columns to lower snake case; two names that conform alike are an error."""
     names = [conform_name_text(c) for c in df.columns]
