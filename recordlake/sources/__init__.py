@@ -8,6 +8,7 @@ from recordlake.sources.landing import (
     parse_csv_content,
     read_csv,
     read_csv_by_layout,
+    read_csv_files_by_layout,
     scan_landing,
     union_conformed,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "parse_csv_content",
     "read_csv",
     "read_csv_by_layout",
+    "read_csv_files_by_layout",
     "read_table",
     "scan_landing",
     "table_path",

@@ -118,54 +118,58 @@ def read_csv(spark: SparkSession, landing_dir: str, columns: list[str], glob: st
     return parse_csv_content(scan_landing(spark, landing_dir, glob), columns, keep=["file_name", "landed_at"])
 
 
-def _header_lines(spark: SparkSession, landing_dir: str, glob: str) -> list[tuple[str, str]]:
-    """(path, first line) of every matching file, read through the Hadoop file system.
-
-    Only the header line of each file is read, so the driver handles one short
-    string per file, never file contents.
-    """
+def list_files(spark: SparkSession, landing_dir: str, glob: str = "*.csv") -> list[str]:
+    """Paths of the files under a folder whose names match ``glob`` (file metadata only)."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     base = jvm.org.apache.hadoop.fs.Path(landing_dir)
-    fs = base.getFileSystem(conf)
-    out = []
-    pending = [base]
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    pattern = jvm.org.apache.hadoop.fs.GlobPattern.compile(glob)
+    out, pending = [], [base]
     while pending:
         for status in fs.listStatus(pending.pop()):
             path = status.getPath()
             if status.isDirectory():
                 pending.append(path)
-                continue
-            if not jvm.org.apache.hadoop.fs.GlobPattern.compile(glob).matcher(path.getName()).matches():
-                continue
-            stream = fs.open(path)
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            try:
-                first = reader.readLine()
-            finally:
-                reader.close()
-            if first is not None:
-                out.append((path.toString(), first.lstrip("\ufeff")))
+            elif pattern.matcher(path.getName()).matches():
+                out.append(path.toString())
     return out
 
 
-def read_csv_by_layout(spark: SparkSession, landing_dir: str, columns: list[str], glob: str = "*.csv") -> DataFrame | None:
-    """Read every matching CSV file of a folder with Spark's CSV scan, one scan per header layout.
-
-    Files are grouped by their header line; each group is one
-    ``spark.read.csv(multiLine=True)`` scan with an all-text schema in that
-    layout's column order, renamed to lower snake case, so columns are bound by
-    name across groups. Unlike ``read_csv`` no file is ever held as a single
-    row, so files of any size stream through. Output: ``file_name``,
-    ``landed_at`` (modification time) and ``columns`` as text, NULL where a
-    file lacks a column or a field is empty. None when no file matches.
+def _header_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of one file, read through the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        first = reader.readLine()
+    finally:
+        reader.close()
+    return None if first is None else first.lstrip("\ufeff")
+
+
+def read_csv_files_by_layout(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame | None:
+    """Read CSV files with Spark's CSV scan, one scan per header layout.
+
+    Files are grouped by their header line (only that line of each file is
+    read on the driver); each group is one ``spark.read.csv(multiLine=True)``
+    scan with an all-text schema in that layout's column order, renamed to
+    lower snake case, so columns are bound by name across groups. No file is
+    ever held as a single row, so files of any size stream through. Output:
+    ``file_name``, ``landed_at`` (modification time) and ``columns`` as text,
+    NULL where a file lacks a column or a field is empty. None without files.
     """
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for path, header in _header_lines(spark, landing_dir, glob):
+    for path in paths:
+        header = _header_line(spark, path)
+        if header is None:
+            continue
         names = tuple(conform_name_text(h) for h in next(csv_module.reader([header])))
         layouts.setdefault(names, []).append(path)
     parts = []
-    for names, paths in layouts.items():
+    for names, group in layouts.items():
         if len(set(names)) != len(names):
             raise ValueError(f"column names collide after conforming: {names}")
         schema = ", ".join(f"`_c{i}` string" for i in range(len(names)))
@@ -175,7 +179,7 @@ def read_csv_by_layout(spark: SparkSession, landing_dir: str, columns: list[str]
             .option("multiLine", "true")
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
-            .csv(paths)
+            .csv(group)
         )
         scan = scan.select(
             F.col("_metadata.file_name").alias("file_name"),
@@ -197,6 +201,11 @@ def read_csv_by_layout(spark: SparkSession, landing_dir: str, columns: list[str]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def read_csv_by_layout(spark: SparkSession, landing_dir: str, columns: list[str], glob: str = "*.csv") -> DataFrame | None:
+    """``read_csv_files_by_layout`` over every matching file of a folder (recursively)."""
+    return read_csv_files_by_layout(spark, list_files(spark, landing_dir, glob), columns)
+
+
 def conform_columns(df: DataFrame) -> DataFrame:
     """Rename a table's columns to lower snake case; two names that conform alike are an error."""
     names = [conform_name_text(c) for c in df.columns]

@@ -21,12 +21,11 @@ watermark would forget old ids and let a late resend be committed twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordlake.plans.complaints import DEFAULT_SALT, DEFAULT_SEED, LANDING_COLUMNS, ingest
 from recordlake.plans.curation import LakeLayout, curate, read_pool
-from recordlake.sources.landing import parse_csv_content
+from recordlake.sources.landing import read_csv_files_by_layout
 
 
 # The fixed schema of Spark's whole-file source.
@@ -53,25 +52,27 @@ def ingest_landing_stream(
     checkpoint_dir: str,
     salt: str = DEFAULT_SALT,
     seed: int = DEFAULT_SEED,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> None:
     """Ingest every '.csv' file of a landing folder into the raw zone, once per file.
 
-    Files are read whole (``binaryFile``), parsed by their own header, then
-    pseudonymised, redacted and tagged; ``landed_at`` is the file's
-    modification time and ``drop_file`` its name. Each micro-batch is written
-    to ``raw_dir/batch=<id>`` in overwrite mode, so a replayed batch replaces
-    its own earlier attempt.
+    The stream tracks file paths only (the whole-file source reads no content
+    when none is selected); each micro-batch then reads its files with one
+    Spark CSV scan per header layout, so files of any size stream through.
+    Records are pseudonymised, redacted and tagged; ``landed_at`` is the
+    file's modification time and ``drop_file`` its name. Each micro-batch is
+    written to ``raw_dir/batch=<id>`` in overwrite mode, so a replayed batch
+    replaces its own earlier attempt.
     """
     files = _file_stream(spark, "binaryFile", landing_dir, archive_dir, BINARY_FILE_SCHEMA, glob="*.csv", max_files=max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        texts = batch.select(
-            F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-            F.col("modificationTime").alias("landed_at"),
-            F.col("content").cast("string").alias("content"),
-        )
-        rows = parse_csv_content(texts, LANDING_COLUMNS, keep=["file_name", "landed_at"]).withColumnRenamed("file_name", "drop_file")
+        # One path per landed file of this micro-batch: metadata, bounded by the trigger size.
+        paths = [r["path"] for r in batch.select("path").collect()]
+        rows = read_csv_files_by_layout(spark, paths, LANDING_COLUMNS)
+        if rows is None:
+            return
+        rows = rows.withColumnRenamed("file_name", "drop_file")
         ingest(rows, salt, seed).write.mode("overwrite").parquet(f"{raw_dir.rstrip('/')}/batch={batch_id}")
 
     query = files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
