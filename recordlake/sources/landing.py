@@ -19,6 +19,7 @@ narratives). A file is parsed by one task, as any multi-line CSV must be.
 from __future__ import annotations
 
 import csv as csv_module
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.common import as_col
 
+# Concurrent header-line reads when grouping files by header layout.
+HEADER_READERS = 16
+
 # One quoted field: quotes inside are doubled.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # One CSV record: fields separated by commas, ending at a line break outside quotes.
@@ -162,8 +166,10 @@ def read_csv_files_by_layout(spark: SparkSession, paths: list[str], columns: lis
     NULL where a file lacks a column or a field is empty. None without files.
     """
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        header = _header_line(spark, path)
+    # Header lines are small reads; a thread pool overlaps their round trips.
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        headers = list(pool.map(lambda p: _header_line(spark, p), paths))
+    for path, header in zip(paths, headers):
         if header is None:
             continue
         names = tuple(conform_name_text(h) for h in next(csv_module.reader([header])))
