@@ -102,3 +102,23 @@ def label_cohesion(df: DataFrame, label_col: str, cluster_col: str, trusted_col:
     ranks = out.select(label_col, "top_share").distinct()
     ranks = ranks.withColumn("label_rank", F.dense_rank().over(Window.orderBy(F.col("top_share").desc(), F.col(label_col))).cast("int"))
     return out.join(ranks.select(label_col, "label_rank"), label_col).orderBy("label_rank", F.col("share").desc(), cluster_col)
+
+
+def cluster_purity(df: DataFrame, label_col: str, cluster_col: str, trusted_col: str) -> DataFrame:
+    """On trusted rows: each cluster's size, its most common label, and that label's share.
+
+    Output: cluster, n (trusted rows), top_label (ties go to the least label),
+    top_n and purity (top_n / n). The mirror view of ``label_cohesion``: a
+    pure cluster holds one label. NULL labels are left out.
+    """
+    trusted = df.where(F.col(trusted_col) & F.col(label_col).isNotNull())
+    counts = trusted.groupBy(cluster_col, label_col).agg(F.count(F.lit(1)).alias("k"))
+    best = F.min_by(F.struct(F.col(label_col).alias("label"), F.col("k")), F.struct(-F.col("k"), F.col(label_col)))
+    per_cluster = counts.groupBy(cluster_col).agg(F.sum("k").alias("n"), best.alias("_top"))
+    return per_cluster.select(
+        cluster_col,
+        "n",
+        F.col("_top.label").alias("top_label"),
+        F.col("_top.k").alias("top_n"),
+        (F.col("_top.k") / F.col("n")).alias("purity"),
+    ).orderBy(cluster_col)

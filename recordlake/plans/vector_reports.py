@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlake.operators.clustering import cluster_vectors, label_cohesion, project_2d
+from recordlake.operators.clustering import cluster_purity, cluster_vectors, label_cohesion, project_2d
 from recordlake.operators.profile import value_counts
 from recordlake.operators.records import recent_per_group
 from recordlake.operators.similarity import (
@@ -166,3 +166,17 @@ def product_label_agreement(spark: SparkSession, lake_dir: str) -> DataFrame:
 def issue_label_agreement(spark: SparkSession, lake_dir: str) -> DataFrame:
     """How often an untrusted complaint's issue equals that of its most similar trusted complaint, per issue."""
     return _label_agreement(propagate_issue_labels(spark, lake_dir), "issue")
+
+
+def product_cluster_purity(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """For each of the 8 working-set clusters, how dominant its most common trusted product is."""
+    ws = recent_per_product(spark, lake_dir)
+    clusters = cluster_recent_products(spark, lake_dir)
+    return cluster_purity(ws.join(clusters, "complaint_id"), "product", "cluster", "tags_trusted_labels")
+
+
+def issue_cluster_purity(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """For each of the 32 working-set clusters, how dominant its most common trusted issue is."""
+    ws = recent_per_product(spark, lake_dir)
+    clusters = cluster_recent_issues(spark, lake_dir)
+    return cluster_purity(ws.join(clusters, "complaint_id"), "issue", "cluster", "tags_trusted_labels")

@@ -241,3 +241,13 @@ def test_keep_latest_stamp_distinct_keys_and_conform(spark):
     assert stamp(df, "now").select("now").distinct().count() == 1
     assert distinct_keys(df, ["k"]).count() == 2
     assert conform_columns(spark.createDataFrame([(1,)], "`Timely response?` int")).columns == ["timely_response"]
+
+
+def test_cluster_purity_brute_force(spark):
+    from recordlake.operators.clustering import cluster_purity
+
+    rows = [(0, "a", True), (0, "a", True), (0, "b", True), (0, "c", False), (1, "b", True), (1, "a", True), (2, None, True), (2, "z", None)]
+    df = spark.createDataFrame(rows, "cluster int, label string, trusted boolean")
+    got = [(r.cluster, r.n, r.top_label, r.top_n, round(r.purity, 6)) for r in cluster_purity(df, "label", "cluster", "trusted").collect()]
+    # Cluster 1 ties a/b at one row each: the least label wins; cluster 2 has no trusted labelled row.
+    assert got == [(0, 3, "a", 2, round(2 / 3, 6)), (1, 2, "a", 1, 0.5)]
