@@ -192,7 +192,10 @@ class PieceModel:
                 if forward[start] > _NONE / 2:
                     heapq.heappush(heap, (-(forward[start] + score + behind), order, start, score + behind, (*ids, *path)))
                     order += 1
-        return out
+        # Among equally good ones, the one in the text's best segmentation comes first.
+        entry = self.known[unit]
+        best = self.pool[self.start[entry] : self.start[entry] + self.length[entry]].copy()
+        return [(out[0][0], best), *(x for x in out if not np.array_equal(x[1], best))][:n]
 
     def segment(self, texts: pa.Array, n: int) -> Iterator[list[list[tuple[float, np.ndarray]]]]:
         """Blocks of rows; per row, its ``n`` best segmentations, best first. Null and empty texts have one, without ids."""

@@ -23,10 +23,11 @@ PART_ROWS = 10_000
 
 def _between(place: Column, shares: list[tuple[int, int]]) -> Column:
     """The label of the interval that ``place`` falls in, for (label, length) intervals in a row from 0."""
-    out, end = F.lit(None).cast("int"), sum(n for _, n in shares)
-    for label, n in reversed(shares):
-        end -= n
-        out = F.when(place >= end, F.lit(label)).otherwise(out) if end else F.coalesce(out, F.lit(label))
+    out, start = F.lit(None).cast("int"), 0
+    for label, n in shares:
+        if n:
+            out = F.when(place >= start, F.lit(label)).otherwise(out)
+        start += n
     return out
 
 
