@@ -1,16 +1,15 @@
 """Column → Column functions: privacy, text, parsing, vectors and statistics."""
 
-from recordlake.functions.common import as_col, asc, desc_text, desc_text_key, desc_time
+from recordlake.functions.common import as_col, desc_text, desc_text_key, desc_time
 from recordlake.functions.parsing import date_to_timestamp, month_bucket, parse_date, utc_date, year_month, yes_no
 from recordlake.functions.privacy import assign_split, pseudonymize, tag_fraction, unit_hash
 from recordlake.functions.stats import column_stats
-from recordlake.functions.text import REDACTION_PATTERNS, clean_text, redact, split_words
+from recordlake.functions.text import REDACTION_PATTERNS, clean_text, redact
 from recordlake.functions.vectors import cosine, dot, l2_norm, l2_normalize
 
 __all__ = [
     "REDACTION_PATTERNS",
     "as_col",
-    "asc",
     "assign_split",
     "clean_text",
     "column_stats",
@@ -26,7 +25,6 @@ __all__ = [
     "parse_date",
     "pseudonymize",
     "redact",
-    "split_words",
     "tag_fraction",
     "unit_hash",
     "utc_date",

@@ -24,12 +24,6 @@ def desc_text_key(col: Column | str) -> Column:
     return F.concat(F.translate(F.hex(F.encode(c, "UTF-8")), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
 
 
-def asc(col: Column | str) -> list[Column]:
-    """Sort-key parts for ascending order with NULL after every value."""
-    c = as_col(col)
-    return [c.isNull(), c]
-
-
 def desc_time(col: Column | str) -> list[Column]:
     """Sort-key parts for a timestamp or date, newest first, NULL last."""
     c = as_col(col)

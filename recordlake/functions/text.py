@@ -59,10 +59,6 @@ def clean_text(col: Column | str) -> Column:
     Accents stay: 'Été  Straße_x' gives 'été straße x'; '!!!' gives ''.
     Cleaning is idempotent.
     """
-    return F.trim(F.regexp_replace(F.lower(as_col(col)), NON_WORD_RUN, " "))
-
-
-def split_words(col: Column | str) -> Column:
-    """Whitespace tokens of already cleaned text; '' gives an empty array."""
-    c = as_col(col)
-    return F.filter(F.split(c, r"\s+"), lambda t: t != F.lit(""))
+    # The two letters that lower() maps by context or to two characters are mapped one by one.
+    single = F.translate(as_col(col), "\u03a3\u0130", "\u03c3i")
+    return F.trim(F.regexp_replace(F.lower(single), NON_WORD_RUN, " "))

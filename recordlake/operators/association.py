@@ -15,6 +15,7 @@ that pair only.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -28,12 +29,10 @@ def _gamma_series(a: float, x: float) -> float:
     term = 1.0 / a
     total = term
     ap = a
-    for _ in range(10_000):
+    while term >= total * 1e-17:
         ap += 1.0
         term *= x / ap
         total += term
-        if abs(term) < abs(total) * 1e-17:
-            break
     return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
 
 
@@ -44,7 +43,7 @@ def _gamma_continued_fraction(a: float, x: float) -> float:
     c = 1.0 / tiny
     d = 1.0 / b
     h = d
-    for i in range(1, 10_000):
+    for i in count(1):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -54,7 +53,7 @@ def _gamma_continued_fraction(a: float, x: float) -> float:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-17:
+        if abs(delta - 1.0) < 1e-15:
             break
     return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
 

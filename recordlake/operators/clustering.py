@@ -36,7 +36,7 @@ def _nearest_center_task(centers: np.ndarray, labels: np.ndarray):
     return run
 
 
-def cluster_vectors(df: DataFrame, id_col: str, vec_col: str, k: int, seed: int = 7, max_iter: int = 100, refine_rounds: int = 20) -> DataFrame:
+def cluster_vectors(df: DataFrame, id_col: str, vec_col: str, k: int, seed: int = 7, max_iter: int = 100) -> DataFrame:
     """k-means on unit-length vectors: ``id_col`` and ``cluster`` (0..k-1).
 
     MLlib's k-means (k-means|| start, tolerance 0) is followed by Lloyd passes
@@ -54,7 +54,7 @@ def cluster_vectors(df: DataFrame, id_col: str, vec_col: str, k: int, seed: int
         "id", "vec", F.col("cluster").cast("int").alias("cluster")
     )
     assigned = assigned.checkpoint(eager=True)
-    for _ in range(refine_rounds):
+    while True:
         means = assigned.groupBy("cluster").agg(Summarizer.mean(array_to_vector("vec")).alias("center")).collect()
         centers = np.array([r["center"].toArray() for r in means])
         labels = np.array([r["cluster"] for r in means])

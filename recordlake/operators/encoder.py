@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 from recordlake.functions import column_stats, date_to_timestamp
 
 FEATURES = 128
-# Training runs with at most this many records also keep them inline in the
-# log row; the lineage table always has them all.
-RECORDS_INLINE_LIMIT = 5_000_000
 
 
 def token_stages(text_col: str, tokens_col: str = "content_tokens") -> list:
@@ -112,17 +109,15 @@ def training_record(
     training_proc: str,
     training: str,
     trained_at: dt.datetime,
-    inline_records: bool = True,
 ) -> DataFrame:
     """One log row: identity and parameters of the run, statistics and records of the training rows.
 
     Statistics are ``column_stats`` of the received date (as midnight UTC)
     and of ``committed_at``. ``records`` holds (complaint_id, committed_at) of
-    every row, ordered by complaint_id, when ``inline_records``; otherwise an
-    empty array (see the lineage table).
+    every row, ordered by complaint_id. It is one value, so very large training
+    sets are better followed through the lineage table.
     """
-    record = F.struct(F.col("complaint_id"), F.col("committed_at"))
-    records = F.sort_array(F.collect_list(record)) if inline_records else F.array().cast("array<struct<complaint_id:string,committed_at:timestamp>>")
+    records = F.sort_array(F.collect_list(F.struct("complaint_id", "committed_at")))
     return rows.agg(
         F.lit(model_name).alias("model_name"),
         F.lit(model_path).alias("model_weights_path"),
@@ -181,8 +176,3 @@ def newest_encoder_path(log: DataFrame, model: str | None = None) -> str:
 
 def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-
-
-def default_partitions(spark: SparkSession, rows: int, rows_per_partition: int = 200_000) -> int:
-    """Word2Vec partitions: one per ``rows_per_partition`` training rows, at most the parallelism."""
-    return max(1, min(spark.sparkContext.defaultParallelism, rows // rows_per_partition))

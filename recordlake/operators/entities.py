@@ -60,33 +60,3 @@ def extract_entities(
         part = out[k].eqNullSafe(existing[k])
         cond = part if cond is None else cond & part
     return out.join(existing.select(*keys), cond, "left_anti")
-
-
-def extract_users(refined: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Newest complaint per customer."""
-    return extract_entities(refined, ENTITY_FIELDS["users"], existing)
-
-
-def extract_products(refined: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Newest complaint per product."""
-    return extract_entities(refined, ENTITY_FIELDS["products"], existing)
-
-
-def extract_sub_products(refined: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Newest complaint per sub-product."""
-    return extract_entities(refined, ENTITY_FIELDS["sub_products"], existing)
-
-
-def extract_addresses(refined: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Newest complaint per (ZIP code, state) pair."""
-    return extract_entities(refined, ENTITY_FIELDS["addresses"], existing)
-
-
-def extract_channels(refined: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Newest complaint per channel."""
-    return extract_entities(refined, ENTITY_FIELDS["channels"], existing)
-
-
-def project_entity(df: DataFrame, fields: list[str]) -> DataFrame:
-    """Id, entity fields, dates and partition columns of a refined table."""
-    return df.select("complaint_id", *fields, "date_received", "ingested_at", *year_month("ingested_at"))

@@ -34,8 +34,8 @@ def keep_valid(df: DataFrame, not_null: list[str], non_empty: list[str]) -> Data
 def keep_first(df: DataFrame, keys: list[str], order: list[Column], tie_break: list[str] | None = None) -> DataFrame:
     """One row per key: the row whose sort key is least, compared left to right.
 
-    The sort key is the ``order`` parts (see ``recordlake.functions.asc``,
-    ``desc_time``, ``desc_text``) followed by the ``tie_break`` columns
+    The sort key is the ``order`` parts (see ``recordlake.functions.desc_time``
+    and ``desc_text``) followed by the ``tie_break`` columns
     ascending with NULL last. NULL keys form one group. With a tie-break that
     covers every column the result does not depend on row order or
     partitioning.
@@ -45,13 +45,15 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column], tie_break: l
     double as the row's payload, so each value is carried once.
     """
     cols = df.columns
-    tie_break = list(tie_break or [])
+    # Constant within a group, the keys add nothing to the order.
+    tie_break = [c for c in tie_break or [] if c not in keys]
     fields = [p.alias(f"_k{i}") for i, p in enumerate(order)]
     for j, c in enumerate(tie_break):
         fields += [F.col(c).isNull().alias(f"_n{j}"), F.col(c).alias(f"_v_{c}")]
-    fields += [F.col(c).alias(f"_v_{c}") for c in cols if c not in tie_break]
-    best = df.groupBy(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)]).agg(F.min(F.struct(*fields)).alias("_best"))
-    return best.select(*[F.col(f"_best._v_{c}").alias(c) for c in cols])
+    fields += [F.col(c).alias(f"_v_{c}") for c in cols if c not in tie_break and c not in keys]
+    best = df.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(F.min(F.struct(*fields)).alias("_best"))
+    # Keys come from the grouping, so Spark knows that the result is still partitioned by them.
+    return best.select(*[F.col(f"_key_{c}" if c in keys else f"_best._v_{c}").alias(c) for c in cols])
 
 
 def keep_latest(df: DataFrame, keys: str | list[str], order: str, tiebreak: list[str] | None = None) -> DataFrame:
@@ -101,24 +103,6 @@ def new_rows(staged: DataFrame, committed: DataFrame | None, key: str | list[str
     return staged.join(committed.select(*keys), keys, "left_anti")
 
 
-def new_rows_small_batch(staged: DataFrame, committed: DataFrame | None, key: str, batch_ids: int, broadcast_limit: int) -> DataFrame:
-    """``new_rows`` for a staged batch much smaller than the target.
-
-    When the batch holds at most ``broadcast_limit`` distinct ids (the caller
-    counted them), the target's key column is probed against a broadcast of
-    the batch ids, so the large target is scanned but never shuffled; the
-    few matching ids are then broadcast back for the anti join. Larger
-    batches fall back to the shuffled anti join.
-    """
-    if committed is None:
-        return staged
-    if batch_ids > broadcast_limit:
-        return new_rows(staged, committed, key)
-    ids = staged.select(key).distinct()
-    seen = committed.select(key).join(F.broadcast(ids), key, "left_semi")
-    return staged.join(F.broadcast(seen), key, "left_anti")
-
-
 def top_values(df: DataFrame, col: str, k: int, drop_null: bool = False, count_name: str = "n") -> DataFrame:
     """The ``k`` most frequent values of ``col`` with their counts and rank from 1.
 

@@ -57,7 +57,6 @@ COMMITTED_COLUMNS = REFINED_COLUMNS + ["committed_at"]
 # The pool as stored: the lake's file columns are not kept.
 POOL_COLUMNS = [c for c in COMMITTED_COLUMNS if c not in FILE_COLUMNS]
 
-SENSITIVE_COLUMNS = ["complaint_id", "customer_name"]
 DEFAULT_SALT = "lake-salt-01"
 DEFAULT_SEED = 0
 

@@ -1,37 +1,19 @@
-"""Curation jobs: land, validate, refine, extract and commit, writing every stage.
-
-Layout of a lake folder written by these jobs::
-
-    <root>/raw/complaints.staged/run=<id>        raw staged rows of one run
-    <root>/trusted/complaints.staged/run=<id>    valid, newest per id
-    <root>/refined/complaints.staged/run=<id>    typed, cleaned, sorted by id
-    <root>/refined/collections/<name>.parquet    entity collections, by year/month
-    <root>/refined/complaints.parquet            the insert-only pool
-
-Each stage reads the table the previous stage wrote, and removes that input
-once its own output is written. A run only ever removes the staged folders it
-created itself, so the leftovers of a crashed run stay for inspection; the
-dedup in validate/commit and the anti join against the pool make replaying a
-batch harmless.
+"""Curation jobs: the stages of ``recordlake.plans.stages`` run over landed drops.
 
 Batches are landing days in ascending order: each day is committed against
-the pool built so far, so the first valid version of a complaint wins. The
-loop is over days (a handful of distinct values), and every step of a day is
-a distributed Spark job.
+the pool built so far, so the first valid version of a complaint wins.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlake.functions import utc_date, year_month
-from recordlake.operators.entities import ENTITY_FIELDS, PARTITION_COLUMNS, collection_schema, extract_entities
-from recordlake.operators.records import keep_first, new_rows_small_batch, tie_break_columns
+from recordlake.functions import utc_date
+from recordlake.operators.entities import ENTITY_FIELDS, collection_schema
+from recordlake.operators.records import keep_first
 from recordlake.plans.complaints import (
     COMMITTED_COLUMNS,
     DEFAULT_SALT,
@@ -41,41 +23,12 @@ from recordlake.plans.complaints import (
     ingest,
     newest_order,
     refine,
-    validate,
 )
 from recordlake.plans.drops_reports import _CLEAN_SQL, _DATE_SQL, _INGEST_CTE, _YES_NO_SQL
+from recordlake.plans.stages import CurationRun, LakeLayout
 from recordlake.session import fresh_dir
 from recordlake.sources.landing import parse_csv_content
-from recordlake.sources.tables import append_partitioned, append_table, read_existing, read_table, spread, table_path
-
-# Batches whose distinct ids fit this bound probe the pool through a broadcast
-# of the batch ids instead of shuffling the pool's id column.
-BROADCAST_BATCH_IDS = 2_000_000
-
-
-@dataclass(frozen=True)
-class LakeLayout:
-    """Paths of the curated lake under one root folder."""
-
-    root: str
-
-    def staged(self, zone: str, run_id: str) -> str:
-        return f"{self.root.rstrip('/')}/{zone}/complaints.staged/run={run_id}"
-
-    @property
-    def pool(self) -> str:
-        return table_path(f"{self.root.rstrip('/')}/refined", "complaints")
-
-    def collection(self, name: str) -> str:
-        return table_path(f"{self.root.rstrip('/')}/refined/collections", name)
-
-
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run wrote (never called on caller-supplied inputs)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+from recordlake.sources.tables import read_table, table_path
 
 
 def pool_schema(extra: list[str] | None = None) -> str:
@@ -94,16 +47,12 @@ def pool_schema(extra: list[str] | None = None) -> str:
     return ", ".join(cols)
 
 
-LANDING_DAY = "landing_day"
-
-
 def curate(
     spark: SparkSession,
     drops: DataFrame,
     lake_root: str,
     salt: str = DEFAULT_SALT,
     seed: int = DEFAULT_SEED,
-    extra: list[str] | None = None,
     at: dt.datetime | None = None,
     one_batch: bool = False,
 ) -> LakeLayout:
@@ -111,9 +60,8 @@ def curate(
 
     The daily rules, stated over all pending days at once:
 
-    * raw, trusted and refined staged tables are written per landing day
-      (partitioned by ``landing_day``); each stage reads the previous one back
-      and removes it once written;
+    * raw, trusted and refined staged tables are written per landing day;
+      each stage reads the previous one back and removes it once written;
     * validation keeps the newest valid row per (day, complaint id);
     * a collection stores a complaint id on the first day it is the newest
       row of its entity, and never an id it already holds;
@@ -126,71 +74,16 @@ def curate(
     ``curate_day_by_day``), in a fixed number of Spark jobs however many days
     are pending. With ``one_batch`` all rows form a single batch instead
     (a later correction then wins) and ``at`` overrides the clock.
-    Rows of files not ending in '.csv' are ignored.
+    Rows of files not ending in '.csv' are ignored; a batch without any valid
+    row adds nothing.
     """
-    lake = LakeLayout(lake_root)
-    run_id = uuid.uuid4().hex[:12]
-    raw_path = lake.staged("raw", run_id)
-    trusted_path = lake.staged("trusted", run_id)
-    refined_path = lake.staged("refined", run_id)
-    day = F.lit(dt.date(1970, 1, 1)) if one_batch else utc_date("landed_at")
-
-    raw_rows = ingest(csv_only(spread(drops)), salt, seed).withColumn(LANDING_DAY, day)
-    append_partitioned(raw_rows, raw_path, [LANDING_DAY])
-    raw = read_table(spark, raw_path)
-    if raw is None:
-        return lake
-    raw = spread(raw)
-
-    append_partitioned(validate(raw, [LANDING_DAY]), trusted_path, [LANDING_DAY])
-    remove_own_path(spark, raw_path)
-    trusted = spread(spark.read.parquet(trusted_path))
-
-    refined_out = refine(trusted).orderBy(F.col(LANDING_DAY), F.col("complaint_id").asc_nulls_last())
-    refined_out.write.mode("append").partitionBy(LANDING_DAY).parquet(refined_path)
-    remove_own_path(spark, trusted_path)
-    refined = spread(spark.read.parquet(refined_path))
-
-    # The refined row count (from Parquet footers) bounds the ids of this run.
-    batch_rows = refined.count()
-    for name, fields in ENTITY_FIELDS.items():
-        existing = read_existing(spark, lake.collection(name), collection_schema(fields))
-        append_partitioned(_first_day_entities(refined, fields, existing, batch_rows), lake.collection(name), PARTITION_COLUMNS)
-
-    pool = read_existing(spark, lake.pool, pool_schema(extra))
-    delta = _first_day_commits(refined, pool, at, batch_rows)
-    # Materialise the delta in the shared checkpoint folder before appending
-    # to the table it was anti-joined against, so no recomputation after the
-    # append can see its own rows.
-    delta = delta.checkpoint(eager=True)
-    append_table(delta, lake.pool)
-    remove_own_path(spark, refined_path)
-    return lake
-
-
-def _first_day_entities(refined: DataFrame, fields: list[str], existing: DataFrame | None, batch_rows: int) -> DataFrame:
-    """Collection rows of all pending days: newest per (day, entity), first day per complaint id."""
-    cols = ["complaint_id", *fields, "date_received", "ingested_at"]
-    per_day = extract_entities(refined.select(LANDING_DAY, *cols), [LANDING_DAY, *fields]).select(LANDING_DAY, *cols)
-    # A complaint id is the newest row of at most one entity per day; a later
-    # day's row for an id already stored is excluded, so the first day wins.
-    first = keep_first(per_day, ["complaint_id"], [F.col(LANDING_DAY)], tie_break_columns(per_day, skip=[LANDING_DAY]))
-    out = first.select(*cols, *year_month("ingested_at"))
-    # The collection grows with every run; probe it with the run's ids rather than shuffling it.
-    return new_rows_small_batch(out, existing, "complaint_id", batch_rows, BROADCAST_BATCH_IDS).select(*cols, "year", "month")
-
-
-def _first_day_commits(refined: DataFrame, pool: DataFrame | None, at: dt.datetime | None, batch_rows: int) -> DataFrame:
-    """Pool rows to append: each new id once, in its first valid day's version, stamped with that day's clock."""
-    clocks = refined.groupBy(F.col(LANDING_DAY).alias("_clock_day")).agg(F.max("landed_at").alias("_clock"))
-    first = keep_first(refined, ["complaint_id"], [F.col(LANDING_DAY)], [])
-    fresh = new_rows_small_batch(first, pool, "complaint_id", batch_rows, BROADCAST_BATCH_IDS)
-    # One clock row per landing day of the batch: a calendar-bounded table.
-    stamped = fresh.join(F.broadcast(clocks), fresh[LANDING_DAY] == clocks["_clock_day"])
-    stamp = F.lit(at).cast("timestamp") if at is not None else F.col("_clock")
-    out = stamped.withColumn("committed_at", stamp)
-    extras = [c for c in refined.columns if c not in COMMITTED_COLUMNS and c != LANDING_DAY]
-    return out.select(*COMMITTED_COLUMNS, *extras)
+    run = CurationRun(spark, lake_root)
+    run.ingest(drops, salt, seed, one_batch)
+    run.validate()
+    run.refine()
+    run.extract()
+    run.commit(at=at)
+    return run.lake
 
 
 def landing_days(batch: DataFrame) -> list[dt.date]:
@@ -205,7 +98,6 @@ def curate_day_by_day(
     lake_root: str,
     salt: str = DEFAULT_SALT,
     seed: int = DEFAULT_SEED,
-    extra: list[str] | None = None,
 ) -> LakeLayout:
     """The daily curation run one landing day at a time, oldest first.
 
@@ -218,7 +110,7 @@ def curate_day_by_day(
         start = dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc)
         end = start + dt.timedelta(days=1)
         rows = drops.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end)))
-        curate(spark, rows, lake_root, salt, seed, extra)
+        curate(spark, rows, lake_root, salt, seed)
     return lake
 
 
@@ -281,7 +173,7 @@ def landing_file_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def curate_landing_files(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Run the daily curation from raw landing CSV files through to the pool (``company`` kept)."""
-    lake = curate(spark, landing_file_rows(spark, lake_dir), fresh_dir(spark, "curate-landing"), extra=["company"])
+    lake = curate(spark, landing_file_rows(spark, lake_dir), fresh_dir(spark, "curate-landing"))
     return read_pool(spark, lake, extra=["company"])
 
 
@@ -306,7 +198,6 @@ def single_pass_pool(drops: DataFrame, salt: str = DEFAULT_SALT, seed: int = DEF
 
 
 __all__ = [
-    "BROADCAST_BATCH_IDS",
     "LakeLayout",
     "curate",
     "curate_day_by_day",
@@ -317,7 +208,6 @@ __all__ = [
     "read_pool",
     "rebuild",
     "rebuild_lake",
-    "remove_own_path",
     "single_pass_pool",
 ]
 

@@ -1,8 +1,10 @@
-"""Queries over landed complaint drops: the curation stages as lazy DataFrames.
+"""Queries over landed complaint drops: column rules, curation stages and reports.
 
 Each takes ``(spark, lake_dir)`` and reads ``complaint_drops.parquet`` (and,
-for commit, ``complaint_pool.parquet``) under that folder. Nothing here
-writes; the jobs that write every stage are in ``recordlake.plans.curation``.
+for commit, ``complaint_pool.parquet``) under that folder. The stage queries
+run their step and those before it into a fresh lake, all drops as one batch,
+and return what the step wrote; the reports compute what they need without
+writing.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.functions import clean_text, parse_date, pseudonymize, redact, tag_fraction, assign_split, yes_no
-from recordlake.operators.entities import ENTITY_FIELDS, extract_entities
+from recordlake.operators.entities import ENTITY_FIELDS, collection_schema, extract_entities
 from recordlake.operators.profile import monthly_counts
 from recordlake.operators.records import sort_by_key, top_values
 from recordlake.plans.complaints import (
@@ -19,14 +21,18 @@ from recordlake.plans.complaints import (
     DEFAULT_SALT,
     DEFAULT_SEED,
     LANDING_COLUMNS,
+    RAW_COLUMNS,
+    REFINED_COLUMNS,
     commit,
     csv_only,
     ingest,
     refine,
     validate,
 )
+from recordlake.plans.stages import CurationRun
+from recordlake.session import fresh_dir
 from recordlake.sources.landing import parse_csv_content
-from recordlake.sources.tables import spread, table_path
+from recordlake.sources.tables import read_table, spread, table_path
 
 
 def drops(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -117,38 +123,51 @@ FROM k
 """
 
 
+def _refined_batch(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return refine(validate(ingest(csv_only(drops(spark, lake_dir)), DEFAULT_SALT, DEFAULT_SEED)))
+
+
+def _run(spark: SparkSession, lake_dir: str, *steps: str) -> CurationRun:
+    """A run over all drops as one batch, in a fresh lake, after ingestion and ``steps``."""
+    run = CurationRun(spark, fresh_dir(spark, "stages"))
+    run.ingest(spark.read.parquet(table_path(lake_dir, "complaint_drops")), one_batch=True)
+    for step in steps:
+        getattr(run, step)()
+    return run
+
+
 def ingest_drops(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Every '.csv' drop row, pseudonymised, redacted, stamped and tagged."""
-    return ingest(csv_only(drops(spark, lake_dir)), DEFAULT_SALT, DEFAULT_SEED)
+    """Land every '.csv' drop row in the raw zone: pseudonymised, redacted, stamped and tagged."""
+    return _run(spark, lake_dir).staged("raw").select(*RAW_COLUMNS)
 
 
 def validate_drops(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Valid ingested rows, newest per complaint id: the trusted staged table."""
-    return validate(ingest_drops(spark, lake_dir))
+    """Write the trusted staged table: valid ingested rows, newest per complaint id."""
+    return _run(spark, lake_dir, "validate").staged("trusted").select(*RAW_COLUMNS)
 
 
 def refine_drops(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Trusted rows with typed dates and flags and cleaned text, ordered by id."""
-    return sort_by_key(refine(validate_drops(spark, lake_dir)), "complaint_id")
-
-
-def _refined_batch(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return refine(validate_drops(spark, lake_dir))
+    """Write the refined staged table: typed dates and flags and cleaned text, ordered by id."""
+    return sort_by_key(_run(spark, lake_dir, "validate", "refine").staged("refined").select(*REFINED_COLUMNS), "complaint_id")
 
 
 def commit_drops(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The rows an insert-only commit of the refined batch appends to the pool."""
-    committed = spark.read.parquet(table_path(lake_dir, "complaint_pool")).select("complaint_id")
-    return commit(_refined_batch(spark, lake_dir), committed).select(*COMMITTED_COLUMNS)
+    """Commit the refined batch insert-only; returns the appended rows, none with an id the given pool holds."""
+    run = _run(spark, lake_dir, "validate", "refine")
+    run.commit(spark.read.parquet(table_path(lake_dir, "complaint_pool")))
+    return spark.read.parquet(run.lake.pool).select(*COMMITTED_COLUMNS)
 
 
 def daily_top_issues(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The ten most common issues among the rows a commit of the landed drops would add."""
-    return top_values(commit_drops(spark, lake_dir), "issue", 10)
+    committed = spark.read.parquet(table_path(lake_dir, "complaint_pool"))
+    return top_values(commit(_refined_batch(spark, lake_dir), committed), "issue", 10)
 
 
 def _extract(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
-    return extract_entities(_refined_batch(spark, lake_dir), ENTITY_FIELDS[name], existing=None)
+    run = _run(spark, lake_dir, "validate", "refine")
+    run.extract([name])
+    return read_table(spark, run.lake.collection(name), collection_schema(ENTITY_FIELDS[name]))
 
 
 def extract_users(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -178,7 +197,7 @@ def extract_channels(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def address_state_month_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Addresses-collection rows per received month and state (distinct addresses, not complaints)."""
-    rows = extract_addresses(spark, lake_dir).where(F.col("state").isNotNull())
+    rows = extract_entities(_refined_batch(spark, lake_dir), ENTITY_FIELDS["addresses"]).where(F.col("state").isNotNull())
     return monthly_counts(rows, "date_received", "state")
 
 

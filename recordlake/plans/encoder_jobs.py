@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 
 from recordlake.operators.encoder import (
     FEATURES,
-    RECORDS_INLINE_LIMIT,
     content_tokens,
-    default_partitions,
     effective_min_count,
     encode_text,
     fit_encoder,
@@ -54,30 +52,29 @@ def lineage_path(models_root: str) -> str:
     return table_path(f"{models_root.rstrip('/')}/logs", "encoder_lineage")
 
 
-def train(spark: SparkSession, pool: DataFrame, models_root: str, min_count: int = 5, seed: int = ENCODER_SEED) -> DataFrame:
+def train(spark: SparkSession, pool: DataFrame, models_root: str, min_count: int = 5, seed: int = ENCODER_SEED, num_partitions: int = 8) -> DataFrame:
     """Fit a new encoder on the training subset, save it, append its log row; returns the log row.
 
     An empty training subset, or one without any content token, fails the run
     before anything is written. Words must occur ``min_count`` times to enter
     the vocabulary, or as often as the most frequent word when none does.
+    Training runs in ``num_partitions`` parallel tasks.
     """
     rows = training_subset(pool).select("complaint_id", "text_cleaned", "date_received", "committed_at")
     rows = rows.checkpoint(eager=True)
-    n = rows.count()
-    if n == 0:
+    if not rows.limit(1).count():
         raise ValueError("the training subset is empty: no trusted complaint in the train split")
     run_id = new_run_id()
     trained_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    parts = default_partitions(spark, n)
     min_count = effective_min_count(rows, "text_cleaned", min_count)
-    model = fit_encoder(rows, "text_cleaned", FEATURES, seed, min_count, parts)
+    model = fit_encoder(rows, "text_cleaned", FEATURES, seed, min_count, num_partitions)
     path = f"{models_root.rstrip('/')}/encoders/{MODEL_NAME}/run={run_id}"
     save_encoder(model, path)
     params = (
         "{'model': {'input_col': 'text_cleaned', 'stop_words': 'english', 'features': %d, "
-        "'min_count': %d, 'seed': %d, 'num_partitions': %d}}" % (FEATURES, min_count, seed, parts)
+        "'min_count': %d, 'seed': %d, 'num_partitions': %d}}" % (FEATURES, min_count, seed, num_partitions)
     )
-    record = training_record(rows, MODEL_NAME, path, TRAINING_PROC, params, trained_at, inline_records=n <= RECORDS_INLINE_LIMIT)
+    record = training_record(rows, MODEL_NAME, path, TRAINING_PROC, params, trained_at)
     append_table(lineage_rows(rows, run_id, MODEL_NAME, path, trained_at), lineage_path(models_root))
     append_table(record, log_path(models_root))
     return spark.read.parquet(log_path(models_root)).where(F.col("model_weights_path") == F.lit(path))

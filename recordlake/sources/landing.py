@@ -33,11 +33,11 @@ HEADER_READERS = 16
 # One quoted field: quotes inside are doubled.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # One CSV record: fields separated by commas, ending at a line break outside quotes.
-_RECORD = rf'(?:{_QUOTED}|[^,"\r\n]*+)(?:,(?:{_QUOTED}|[^,"\r\n]*+))*+'
+_RECORD = rf'(?:{_QUOTED}|[^,\r\n]*+)(?:,(?:{_QUOTED}|[^,\r\n]*+))*+'
 # One field of a record, with the comma before it. Records get a leading
 # comma, so every field match consumes at least that comma: a zero-length
 # match would make the matcher step over the next separator.
-_FIELD = rf',({_QUOTED}|[^,"]*+)'
+_FIELD = rf',({_QUOTED}|[^,]*+)'
 
 
 def conform_name(col: Column | str) -> Column:
@@ -75,12 +75,15 @@ def parse_csv_content(files: DataFrame, columns: list[str], content: str = "cont
     ``files`` has one row per file with its whole text in ``content``; the
     ``keep`` columns (file name, landing time) are copied onto every record.
     A column a file lacks is NULL; an empty field is NULL; other values are
-    kept exactly, spaces included. Header-only files give no rows. Values
+    kept exactly, spaces included. Header-only files give no rows; two headers
+    that conform to one name are an error. Values
     are never typed here: type after the union, with ``try_*`` functions.
     """
     keep = [c for c in (keep or []) if c != content]
     recs = csv_records(content)
     header = F.transform(csv_fields(F.try_element_at(recs, F.lit(1))), lambda h: conform_name(h))
+    collide = F.raise_error(F.concat(F.lit("column names collide after conforming: "), F.array_join(header, ", "))).cast("array<string>")
+    header = F.when(F.size(F.array_distinct(header)) < F.size(header), collide).otherwise(header)
     positions = [F.array_position(F.col("_header"), F.lit(name)).cast("int").alias(f"_pos_{i}") for i, name in enumerate(columns)]
     per_file = files.select(*keep, recs.alias("_recs"), header.alias("_header"))
     per_file = per_file.select(

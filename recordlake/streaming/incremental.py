@@ -1,11 +1,15 @@
-"""Incremental curation of landing folders with Structured Streaming.
+"""Incremental ingestion and curation of landing folders with Structured Streaming.
 
 Each landed file is processed once: the file source records processed files
-in the checkpoint, and ``cleanSource=archive`` moves them to the archive
-folder after their batch commits (Spark does this one batch later, so a
-rebuild must scan both the archive and the landing folder). Runs use
-``trigger(availableNow=True)``: process everything landed so far, then stop,
-the shape of a scheduled daily job.
+in the checkpoint, however old they are, and ``cleanSource=archive`` moves
+them to the archive folder. Spark does this when the next batch starts, so the
+files of the last batch stay in the landing folder until then, and a rebuild
+must scan both folders. Runs use ``trigger(availableNow=True)``: process
+everything landed so far, then stop, the shape of a scheduled daily job.
+
+A file is known by its path. One sent again under the name of an earlier file
+would never be read, so a run that finds such a file raises an error naming it
+before it processes or archives anything.
 
 Sinks are idempotent per micro-batch, so a restart that replays the last
 batch adds nothing twice:
@@ -20,28 +24,79 @@ watermark would forget old ids and let a late resend be committed twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordlake.plans.complaints import DEFAULT_SALT, DEFAULT_SEED, LANDING_COLUMNS, ingest
 from recordlake.plans.curation import LakeLayout, curate, read_pool
-from recordlake.sources.landing import read_csv_files_by_layout
-
+from recordlake.sources.landing import parse_csv_content, read_csv_files_by_layout
+from recordlake.sources.tables import read_table
 
 # The fixed schema of Spark's whole-file source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Rows of a landing table that holds one CSV file each.
+CONTENT_SCHEMA = "file_name string, landed_at timestamp, content string"
+# Beyond the age of any file: a late one is read however old it is.
+ANY_AGE = "36500d"
+
+
+def _same_path(path: Column) -> Column:
+    """One spelling of a local path, which Spark writes with one or three slashes."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
 
+def _refuse_resent(spark: SparkSession, landing_dir: str, log_dir: str, glob: str) -> None:
+    """Raise if a landed file has changed since an earlier run read one of its name."""
+    read = read_table(spark, log_dir, "path string, modified timestamp").groupBy("path").agg(F.max("modified").alias("modified"))
+    landed = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(landing_dir)
+    landed = landed.select(_same_path(F.col("path")).alias("path"), "modificationTime")
+    changed = landed.join(read, "path").where(F.col("modificationTime") > F.col("modified"))
+    names = [r["path"] for r in changed.select("path").orderBy("path").limit(20).collect()]
+    if names:
+        raise ValueError(f"landed again under the name of a file already read; rename to have them read: {names}")
 
-def _file_stream(spark: SparkSession, fmt: str, landing_dir: str, archive_dir: str, schema: StructType | str | None = None, glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.format(fmt).option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    reader = reader.option("recursiveFileLookup", "true") if fmt == "binaryFile" else reader
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+
+def _process(
+    spark: SparkSession,
+    fmt: str,
+    schema: StructType | str,
+    handle: Callable[[DataFrame, int], object],
+    landing_dir: str,
+    archive_dir: str,
+    checkpoint_dir: str,
+    glob: str = "*",
+    max_files: int | None = None,
+) -> None:
+    """Call ``handle`` with every micro-batch of the files landed so far, and log which files were read."""
+    log_dir = f"{checkpoint_dir.rstrip('/')}.files"
+    _refuse_resent(spark, landing_dir, log_dir, glob)
+    reader = spark.readStream.format(fmt).schema(schema).option("pathGlobFilter", glob).option("maxFileAge", ANY_AGE)
+    reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(landing_dir)
+    if fmt == "binaryFile":
+        # Paths and times alone: no file is read whole.
+        files = reader.option("recursiveFileLookup", "true").load(landing_dir).select("path", F.col("modificationTime").alias("modified"))
+    else:
+        files = reader.load(landing_dir).select("*", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.checkpoint(eager=True)
+        handle(rows, batch_id)
+        read = rows.select(_same_path(F.col("path")).alias("path"), "modified").distinct()
+        read.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
+
+    files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
+
+
+def _landed_rows(spark: SparkSession, files: DataFrame) -> DataFrame | None:
+    """The records of a micro-batch of CSV files, with one Spark scan per header layout."""
+    # One path per landed file of this micro-batch: metadata, bounded by the trigger size.
+    rows = read_csv_files_by_layout(spark, [r["path"] for r in files.select("path").collect()], LANDING_COLUMNS)
+    return None if rows is None else rows.withColumnRenamed("file_name", "drop_file")
 
 
 def ingest_landing_stream(
@@ -56,27 +111,58 @@ def ingest_landing_stream(
 ) -> None:
     """Ingest every '.csv' file of a landing folder into the raw zone, once per file.
 
-    The stream tracks file paths only (the whole-file source reads no content
-    when none is selected); each micro-batch then reads its files with one
-    Spark CSV scan per header layout, so files of any size stream through.
-    Records are pseudonymised, redacted and tagged; ``landed_at`` is the
-    file's modification time and ``drop_file`` its name. Each micro-batch is
-    written to ``raw_dir/batch=<id>`` in overwrite mode, so a replayed batch
-    replaces its own earlier attempt.
+    Files of any size stream through. Records are pseudonymised, redacted and
+    tagged; ``landed_at`` is the file's modification time and ``drop_file`` its
+    name. Each micro-batch is written to ``raw_dir/batch=<id>`` in overwrite
+    mode, so a replayed batch replaces its own earlier attempt.
     """
-    files = _file_stream(spark, "binaryFile", landing_dir, archive_dir, BINARY_FILE_SCHEMA, glob="*.csv", max_files=max_files_per_trigger)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # One path per landed file of this micro-batch: metadata, bounded by the trigger size.
-        paths = [r["path"] for r in batch.select("path").collect()]
-        rows = read_csv_files_by_layout(spark, paths, LANDING_COLUMNS)
-        if rows is None:
-            return
+    def handle(files: DataFrame, batch_id: int) -> None:
+        rows = _landed_rows(spark, files)
+        if rows is not None:
+            ingest(rows, salt, seed).write.mode("overwrite").parquet(f"{raw_dir.rstrip('/')}/batch={batch_id}")
+
+    _process(spark, "binaryFile", BINARY_FILE_SCHEMA, handle, landing_dir, archive_dir, checkpoint_dir, "*.csv", max_files_per_trigger)
+
+
+def ingest_content_stream(
+    spark: SparkSession, landing_dir: str, raw_dir: str, archive_dir: str, checkpoint_dir: str, salt: str = DEFAULT_SALT, seed: int = DEFAULT_SEED
+) -> None:
+    """``ingest_landing_stream`` for a sender that lands Parquet files of (file_name, landed_at, content) rows.
+
+    Each row is a whole CSV file; rows may share a name.
+    """
+
+    def handle(files: DataFrame, batch_id: int) -> None:
+        rows = parse_csv_content(files.where(F.col("file_name").endswith(".csv")), LANDING_COLUMNS, keep=["file_name", "landed_at"])
         rows = rows.withColumnRenamed("file_name", "drop_file")
         ingest(rows, salt, seed).write.mode("overwrite").parquet(f"{raw_dir.rstrip('/')}/batch={batch_id}")
 
-    query = files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    query.awaitTermination()
+    _process(spark, "parquet", CONTENT_SCHEMA, handle, landing_dir, archive_dir, checkpoint_dir)
+
+
+def curate_landing_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    lake_root: str,
+    archive_dir: str,
+    checkpoint_dir: str,
+    salt: str = DEFAULT_SALT,
+    seed: int = DEFAULT_SEED,
+) -> LakeLayout:
+    """The daily job from a folder of CSV files to the pool: read what landed, curate it, archive it.
+
+    All files landed so far are one micro-batch, curated day by day of their
+    modification times; a day's files should land before the run that curates it.
+    """
+
+    def handle(files: DataFrame, batch_id: int) -> None:
+        rows = _landed_rows(spark, files)
+        if rows is not None:
+            curate(spark, rows, lake_root, salt, seed)
+
+    _process(spark, "binaryFile", BINARY_FILE_SCHEMA, handle, landing_dir, archive_dir, checkpoint_dir, "*.csv")
+    return LakeLayout(lake_root)
 
 
 def curate_drop_stream(
@@ -90,24 +176,21 @@ def curate_drop_stream(
     seed: int = DEFAULT_SEED,
     max_files_per_trigger: int | None = None,
 ) -> LakeLayout:
-    """Curate landed drop files (Parquet, one folder per drop) day by day as they arrive.
+    """Curate landed Parquet files of drop rows day by day as they arrive.
 
     Each micro-batch is split into its landing days, curated in ascending day
     order against the pool built so far, exactly as the daily batch job does.
     A day's files should land before the run that curates it; files of one
     day arriving in two different runs are curated as two batches.
     """
-    drops = _file_stream(spark, "parquet", landing_dir, archive_dir, schema=schema, max_files=max_files_per_trigger)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.checkpoint(eager=True)
-        curate(spark, rows, lake_root, salt, seed)
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        curate(spark, rows.drop("path", "modified"), lake_root, salt, seed)
 
-    query = drops.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    query.awaitTermination()
+    _process(spark, "parquet", schema, handle, landing_dir, archive_dir, checkpoint_dir, max_files=max_files_per_trigger)
     return LakeLayout(lake_root)
 
 
 def read_curated_pool(spark: SparkSession, lake_root: str) -> DataFrame:
-    """The pool written by ``curate_drop_stream``."""
+    """The pool written by a curation stream."""
     return read_pool(spark, LakeLayout(lake_root))

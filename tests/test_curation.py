@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 
 from pyspark.sql import functions as F
 
 from recordlake.plans import curation as C
 from recordlake.plans import drops_reports as D
 from recordlake.plans.complaints import LANDING_COLUMNS
+from recordlake.plans.stages import CurationRun
 from recordlake.sources.landing import conform_name_text
 from tests.compare import assert_same, duck, spark_rows
 
@@ -108,3 +110,29 @@ def test_curate_landing_files_matches_sql_over_python_parse(spark, sf001):
                 + ", ".join(LANDING_COLUMNS[:-1]) + " FROM parsed")
     got = C.curate_landing_files(spark, sf001).drop("company")
     assert_same(got, con, C.CURATE_DAILY_SQL)
+
+
+def test_a_batch_without_a_valid_row_adds_nothing(spark, sf0001, scratch):
+    drops = spark.read.parquet(f"{sf0001}/complaint_drops.parquet")
+    lake = C.curate(spark, drops.withColumn("consumer_message", F.lit("")), scratch)
+    assert C.read_pool(spark, lake).count() == 0
+    C.curate(spark, drops, scratch)
+    assert C.read_pool(spark, lake).count() > 0
+
+
+def test_stages_write_their_tables_and_remove_their_input(spark, sf0001, scratch):
+    run = CurationRun(spark, scratch)
+    run.ingest(spark.read.parquet(f"{sf0001}/complaint_drops.parquet"), one_batch=True)
+    zones = lambda: [z for z in ("raw", "trusted", "refined") if os.path.isdir(run.lake.staged(z, run.run_id))]
+    assert zones() == ["raw"]
+    run.validate()
+    assert zones() == ["trusted"]
+    run.refine()
+    assert zones() == ["refined"]
+    ids = run.staged("refined").select("complaint_id")
+    held = ids.limit(1).checkpoint()
+    run.extract(["users"])
+    assert os.path.isdir(run.lake.collection("users")) and not os.path.isdir(run.lake.collection("channels"))
+    n = ids.count()
+    run.commit(held)
+    assert zones() == [] and C.read_pool(spark, run.lake).count() == n - 1

@@ -82,6 +82,12 @@ def test_parse_date_shapes(spark):
     assert got == [dt.date(2020, 9, 2), dt.date(2020, 9, 2), None, None, None, None, None, None]
 
 
+def test_clean_text_lowers_each_character_alone(spark):
+    df = spark.createDataFrame([("\u039f\u0394\u039f\u03a3",), ("\u0130stanbul",)], "t string").select(clean_text("t").alias("c"))
+    assert [r.c for r in df.collect()] == ["\u03bf\u03b4\u03bf\u03c3", "istanbul"]
+    assert df.select(clean_text("c")).collect() == df.collect()
+
+
 def test_clean_text_keeps_accents(spark):
     df = spark.createDataFrame([("Été  Straße_x",), ("!!!",), (None,)], "t string")
     got = [r.c for r in df.select(clean_text("t").alias("c")).collect()]

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import os
 
-from recordlake.sources.landing import parse_csv_content, read_csv_by_layout
+import pytest
+
+from recordlake.sources.landing import parse_csv_content, read_csv, read_csv_by_layout
 
 COLUMNS = ["complaint_id", "customer_name", "consumer_message", "zip_code", "company"]
 
@@ -40,3 +42,15 @@ def test_layout_scan_matches_text_parser(spark, scratch):
 
 def test_layout_scan_of_empty_folder(spark, scratch):
     assert read_csv_by_layout(spark, scratch, COLUMNS) is None
+
+
+def test_both_readers_agree_on_stray_quotes_and_colliding_headers(spark, scratch):
+    with open(os.path.join(scratch, "q.csv"), "w", encoding="utf-8") as fh:
+        fh.write('complaint_id,consumer_message,company\n1,5" pipe,Acme\n')
+    got = {tuple(r) for read in (read_csv, read_csv_by_layout) for r in read(spark, scratch, COLUMNS[::2]).drop("landed_at").collect()}
+    assert got == {("q.csv", "1", '5" pipe', "Acme")}
+    with open(os.path.join(scratch, "z.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Zip Code,zip_code\n02134,\n")
+    for read in (read_csv, read_csv_by_layout):
+        with pytest.raises(Exception, match="collide"):
+            read(spark, scratch, COLUMNS).collect()

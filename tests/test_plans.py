@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from recordlake.operators.entities import extract_entities
 from recordlake.plans import drops_reports as D
 from recordlake.plans import pool_reports as P
 from recordlake.plans import vector_reports as V
+from recordlake.plans.complaints import commit, ingest, refine, validate
 
 ROW_LEVEL = [
     (P, "top_issues"),
@@ -46,5 +50,12 @@ def test_scans_are_pruned(spark, sf001):
 
 
 def test_newest_per_key_is_a_partial_aggregate(spark, sf001):
-    plan = _plan(D.extract_users(spark, sf001))
+    drops = ingest(spark.read.parquet(f"{sf001}/complaint_drops.parquet"))
+    plan = _plan(extract_entities(drops, ["customer_name"]))
     assert plan.count("SortAggregate") >= 2 and "Window" not in plan
+
+
+def test_validation_and_commit_shuffle_the_rows_once(spark, sf001):
+    drops = ingest(spark.read.parquet(f"{sf001}/complaint_drops.parquet"))
+    committed = commit(refine(validate(drops)), None, dt.datetime(2024, 7, 1))
+    assert committed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
