@@ -34,6 +34,8 @@ def _between(place: Column, shares: list[tuple[int, int]]) -> Column:
 def _linked_parts(nodes: DataFrame, quota: int) -> DataFrame:
     """``nodes`` with ``part``, the hash of the linked documents that vote together; null where unlinked."""
     sizes = nodes.groupBy("g1", "g2").agg(F.count("*").alias("_n")).where("_n > 1").withColumnsRenamed({"g1": "_g1", "g2": "_g2"})
+    # Written, so that the join deals both sides anew and Spark can split the rows of a very common text.
+    sizes = written(sizes, "groups")
     most = max(1, min(quota // 4, PART_ROWS))
     joined = nodes.join(sizes, (F.col("g1") == F.col("_g1")) & (F.col("g2") == F.col("_g2")), "left")
     cut = F.pmod(F.xxhash64("node"), F.ceil(F.col("_n") / most))
@@ -43,10 +45,12 @@ def _linked_parts(nodes: DataFrame, quota: int) -> DataFrame:
 
 def _vote(nodes: DataFrame) -> DataFrame:
     """Move every linked document to the shard that holds most of its part."""
-    held = nodes.where("part is not null").groupBy("part", "shard").agg(F.count("*").alias("_n"))
+    # Unlinked documents stay out of the join, where their null parts would meet in one task.
+    linked = nodes.where("part is not null")
+    held = linked.groupBy("part", "shard").agg(F.count("*").alias("_n"))
     chosen = held.groupBy(F.col("part").alias("_part")).agg(F.max_by("shard", F.struct("_n", F.xxhash64("part", "shard"))).alias("_to"))
-    moved = nodes.join(chosen, F.col("part") == F.col("_part"), "left")
-    return moved.withColumn("shard", F.coalesce("_to", "shard")).drop("_part", "_to")
+    moved = linked.join(chosen, F.col("part") == F.col("_part")).withColumn("shard", F.col("_to")).drop("_part", "_to")
+    return moved.unionByName(nodes.where("part is null"))
 
 
 def _even_out(nodes: DataFrame, quotas: list[int], rows: int) -> DataFrame:
@@ -83,6 +87,7 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     rows = base.count()
     quotas = [rows // shards + (shard < rows % shards) for shard in range(shards)]
     nodes = _linked_parts(base, quotas[-1]).withColumn("shard", F.pmod(F.xxhash64("node", F.lit(7)), F.lit(shards)).cast("int"))
+    nodes = written(nodes, "nodes")
     for _ in range(rounds):
         nodes = _even_out(_vote(nodes.drop("slot")), quotas, rows)
     if "slot" not in nodes.columns:
