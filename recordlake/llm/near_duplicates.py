@@ -137,7 +137,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     while True:
         parts = connected_components(links)
         turn += 1
-        more = written(_confirmed(_stars(held, parts, turn), sets), "links")
+        pairs = written(_stars(held, parts, turn), "pairs")
+        # Few documents are still in question, so their sets alone are dealt out again.
+        asked = written(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "asked")
+        more = written(_confirmed(pairs, written(sets.join(asked, "node", "left_semi"), "sets")), "links")
         if not more.limit(1).count():
             break
         links = links.union(more)
