@@ -25,11 +25,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that an earlier document holds already; documents left without text go."""
-    kept = drop_repeated_lines(docs).where("n_dropped > 0").select(F.col("doc_id").alias("_doc"), F.col("text").alias("_text"))
-    joined = docs.join(kept, F.col("doc_id") == F.col("_doc"), "left")
-    text = F.when(F.col("_doc").isNotNull(), F.col("_text")).otherwise(F.col("text"))
-    changed = joined.withColumn("text", text).where(F.col("_doc").isNull() | (F.btrim("text") != ""))
-    return changed.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    kept = drop_repeated_lines(docs, keep=[c for c in docs.columns if c not in ("doc_id", "text", "n_chars")])
+    kept = kept.where((F.col("n_dropped") == 0) | (F.btrim("text") != ""))
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

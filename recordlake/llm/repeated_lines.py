@@ -16,7 +16,7 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, keep: list[str] | None = None) -> DataFrame:
     """(doc_id, text, n_lines, n_dropped): whole texts without the lines that other documents hold already.
 
     Lines are compared without ASCII white space at their ends and with A-Z
@@ -24,15 +24,17 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     least ``min_docs`` documents stays, with all its repeats, only in the
     document of the smallest id holding it. A null or empty text is one empty
     line. Rows without an id keep all their lines; rows that repeat an id are
-    one document. Other columns are ignored.
+    one document. Of the other columns those in ``keep`` come along, after these four.
     """
-    docs = docs.select("doc_id", "text")
+    rest = F.struct(*keep) if keep else F.lit(None)
+    docs = docs.select("doc_id", "text", rest.alias("_rest"))
     key = ascii_lower(F.btrim(F.col("line"), F.lit(ASCII_SPACE)))
     first, second = text_key(F.col("key"))
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "line")).select("doc_id", "at", key.alias("key"))
     hashed = written(lines.where(F.char_length("key") >= min_chars).select("doc_id", "at", first.alias("h1"), second.alias("h2")), "lines")
     repeated = hashed.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n_docs"), F.min("doc_id").alias("holder")).where(F.col("n_docs") >= min_docs)
-    dropped = hashed.join(repeated, ["h1", "h2"]).where(F.col("doc_id") > F.col("holder"))
+    # Written, so that the join deals both sides anew and Spark can split the rows of a very common line.
+    dropped = hashed.join(written(repeated, "repeated"), ["h1", "h2"]).where(F.col("doc_id") > F.col("holder"))
     places = dropped.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("at").alias("_dropped"))
     joined = docs.join(places, F.col("doc_id") == F.col("_doc"), "left").withColumn("_lines", _lines(F.col("text")))
     stays = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
@@ -42,6 +44,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
         F.when(F.col("_dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept).alias("text"),
         F.size("_lines").cast("long").alias("n_lines"),
         F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).cast("long").alias("n_dropped"),
+        *[F.col("_rest")[c].alias(c) for c in keep or []],
     )
 
 
