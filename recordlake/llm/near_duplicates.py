@@ -6,9 +6,9 @@ probing order (densification). Documents that agree on a band of bins meet in a
 bucket. There only a hub is compared with the others, so a bucket gives fewer
 pairs than it has members. The hub is the member that meets most documents
 over all its buckets, since in a family of edited copies that is the text the
-others came from. Buckets whose members are still apart afterwards get new hubs
-from those left over, until a round finds no further link. Every pair is
-confirmed on the full shingle sets.
+others came from. Buckets whose members are still apart afterwards get new
+hubs, more in every round, until none is left to try or a round of many hubs
+finds no further link. Every pair is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ PERCENT = 75
 # 32 bands of 4 bins: a pair at 0.75 similarity misses every bucket five times in a million.
 BANDS, BINS_PER_BAND = 32, 4
 BINS = BANDS * BINS_PER_BAND
+# Every round has so many times the hubs of the one before; from LEAST_HUBS on, a round without a link is the last.
+HUB_GROWTH, LEAST_HUBS = 4, 64
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _PROBE = np.array([_RANDOM.permutation(BINS) for _ in range(BINS)])
@@ -80,33 +82,36 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), sets], ["node", "shingles"])
 
 
-def _stars(held: DataFrame, parts: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a, b), a < b, of each bucket's hub and its other members.
+def _with_hubs(held: DataFrame, most: int) -> DataFrame:
+    """The buckets whose members are in more than one component, each with up to ``most`` hubs.
 
-    With ``parts``, the components so far, only buckets whose members are
-    still apart take part, and the hub is one that their largest part left over.
+    Hubs come from a bucket's smallest components, so that what a large family
+    left over is tried against the family and not the other way round.
     """
-    if parts is None:
-        hubs = held.groupBy("bucket").agg(F.max(F.struct("meets", (-F.col("node")).alias("least"))).alias("hub")).select("bucket", (-F.col("hub.least")).alias("hub"))
-        pairs = held.join(hubs, "bucket").where("node != hub")
-    else:
-        held = held.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        sizes = held.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.max(F.struct(F.xxhash64("node", "bucket", F.lit(turn)), "node")).alias("one"))
-        most = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("apart")).where("apart > 1")
-        left = sizes.join(most, "bucket").where("component != main.component")
-        hubs = left.groupBy("bucket").agg(F.max(F.struct("one", "component")).alias("h")).select("bucket", F.col("h.one.node").alias("hub"), F.col("h.component").alias("own"))
-        pairs = held.join(hubs, "bucket").where("component != own")
-    return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    slot = F.pmod(F.xxhash64("node"), F.lit(most)).alias("slot")
+    parts = held.groupBy("bucket", slot, "component").agg(F.count("*").alias("size"), F.max(F.struct("meets", (-F.col("node")).alias("least"), "n")).alias("top"))
+    slots = parts.groupBy("bucket", "slot").agg(F.max(F.struct((-F.col("size")).alias("small"), "top", "component")).alias("h"), F.min("component").alias("low"), F.max("component").alias("high"))
+    hub = F.struct((-F.col("h.top.least")).alias("node"), F.col("h.component").alias("component"), F.col("h.top.n").alias("n"))
+    hubs = slots.groupBy("bucket").agg(F.collect_list(hub).alias("hubs"), F.min("low").alias("low"), F.max("high").alias("high"))
+    return held.join(hubs.where("low < high").select("bucket", "hubs"), "bucket")
+
+
+def _stars(asked: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each bucket's hubs and its members in other components, where the sizes of their sets allow a link."""
+    met = asked.select("node", "component", "n", F.explode("hubs").alias("hub")).where("component != hub.component")
+    near = met.where(100 * F.least("n", "hub.n") >= PERCENT * F.greatest("n", "hub.n"))
+    node, hub = F.struct("node", "component"), F.struct("hub.node", "hub.component")
+    return near.select(F.least(node, hub).alias("a"), F.greatest(node, hub).alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+    """The components (a, b) of the pairs whose full shingle sets are similar enough."""
     size_a, size_b = F.size("shingles_a").cast("long"), F.size("shingles_b").cast("long")
     both = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-    with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-    joined = with_a.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("shingles_b")), "b")
-    near = joined.where(100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b))
-    return near.where(100 * both >= PERCENT * (size_a + size_b - both)).select("a", "b")
+    pairs = pairs.select(F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b"), F.col("a.component").alias("a"), F.col("b.component").alias("b"))
+    with_a = pairs.join(sets.select(F.col("node").alias("node_a"), F.col("shingles").alias("shingles_a")), "node_a")
+    joined = with_a.join(sets.select(F.col("node").alias("node_b"), F.col("shingles").alias("shingles_b")), "node_b")
+    return joined.where(100 * both >= PERCENT * (size_a + size_b - both)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -124,26 +129,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Documents of one set are one node, the smallest of their ids, so copies cost nothing from here on.
     classes = written(sketched.where("n_shingles > 0").groupBy("d1", "d2").agg(F.min("doc_id").alias("node")), "classes")
     nodes = sketched.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
-    spread = nodes.where("n_shingles > 0").select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
+    spread = nodes.where("n_shingles > 0").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
     met = spread.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     held = written(spread.join(met, "bucket"), "buckets")
-    meets = held.groupBy("node").agg(F.sum("size").alias("meets"))
-    held = held.select("bucket", "node").join(meets, "node")
-    candidates = text.join(meets.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
-    sets = written(candidates.mapInArrow(_sets, "node long, shingles array<long>"), "sets")
+    # Written, so that Spark knows how few documents met any other and leaves all other texts where they are.
+    meets = written(held.groupBy("node").agg(F.sum("size").alias("meets")), "members")
+    sets = written(text.join(meets.select("node"), F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_sets, "node long, shingles array<long>"), "sets")
+    held = held.select("bucket", "node", "n", F.col("node").alias("component")).join(meets, "node")
 
-    links = written(_confirmed(_stars(held, None, 0), sets), "links")
-    turn = 0
+    links, hubs = None, 1
     while True:
-        parts = connected_components(links)
-        turn += 1
-        pairs = written(_stars(held, parts, turn), "pairs")
-        # Few documents are still in question, so their sets alone are dealt out again.
-        asked = written(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "asked")
-        more = written(_confirmed(pairs, written(sets.join(asked, "node", "left_semi"), "sets")), "links")
-        if not more.limit(1).count():
+        asked = written(_with_hubs(held, hubs), "buckets")
+        pairs = written(_stars(asked), "pairs")
+        if links is not None:
+            # Few documents are still in question, so their sets alone are dealt out again.
+            sets = written(sets.join(written(asked.select("node").distinct(), "asked"), "node", "left_semi"), "sets")
+        found = written(_confirmed(pairs, sets), "links")
+        links = found if links is None else links.union(found)
+        if not asked.limit(1).count() or hubs >= LEAST_HUBS and not found.limit(1).count():
             break
-        links = links.union(more)
+        # A hub has met all others of its bucket, and leaves it.
+        rest = asked.where(~F.array_contains(F.col("hubs.node"), F.col("node"))).drop("hubs")
+        joined = connected_components(found).select(F.col("node").alias("component"), F.col("component").alias("now"))
+        held = rest.join(joined, "component", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
+        hubs *= HUB_GROWTH
+    parts = connected_components(links)
 
     grouped = classes.join(parts, "node", "left").select("d1", "d2", F.coalesce("component", "node").alias("component"))
     joined = sketched.join(grouped, ["d1", "d2"], "left")
