@@ -7,8 +7,9 @@ bucket. There only a hub is compared with the others, so a bucket gives fewer
 pairs than it has members. The hub is the member that meets most documents
 over all its buckets, since in a family of edited copies that is the text the
 others came from. Buckets whose members are still apart afterwards get new
-hubs, more in every round, until none is left to try or a round of many hubs
-finds no further link. Every pair is confirmed on the full shingle sets.
+hubs, more in every round, until all that could be linked have been compared.
+A bit per bin tells clearly different sets apart before their full shingle sets
+are made; every other pair is confirmed on those.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ PERCENT = 75
 # 32 bands of 4 bins: a pair at 0.75 similarity misses every bucket five times in a million.
 BANDS, BINS_PER_BAND = 32, 4
 BINS = BANDS * BINS_PER_BAND
-# Every round has so many times the hubs of the one before; from LEAST_HUBS on, a round without a link is the last.
-HUB_GROWTH, LEAST_HUBS = 4, 64
+# At 0.75 similarity 16 of the 128 bits differ on average, and more than 36 in one pair of a million.
+MOST_DIFFERENT_BITS = 36
+# Every round has so many times the hubs of the one before.
+HUB_GROWTH = 4
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _PROBE = np.array([_RANDOM.permutation(BINS) for _ in range(BINS)])
@@ -68,11 +71,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for digest, salt in zip(digests, (1, 2)):
                     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(salt)), dtype=np.uint64)])
                     digest[:] = sums[offsets[1:]] - sums[offsets[:-1]]
-            weighted = (signatures(hashes, offsets) * _WEIGHT).reshape(-1, BANDS, BINS_PER_BAND)
-            keys = mix(weighted.sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+            weighted = signatures(hashes, offsets) * _WEIGHT
+            keys = mix(weighted.reshape(-1, BANDS, BINS_PER_BAND).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
             bands = pa.ListArray.from_arrays(pa.array(np.arange(0, (end - first + 1) * BANDS, BANDS), pa.int32()), pa.array(keys.ravel()))
-            columns = [batch.column(0).slice(first, end - first), pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digests), bands]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "d1", "d2", "bands"])
+            bits = np.packbits(weighted >> np.uint64(63) != 0, axis=1).view(np.int64)
+            columns = [batch.column(0).slice(first, end - first), pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digests), *(pa.array(np.ascontiguousarray(b)) for b in bits.T), bands]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "d1", "d2", "bits1", "bits2", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,30 +86,35 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), sets], ["node", "shingles"])
 
 
-def _with_hubs(held: DataFrame, most: int) -> DataFrame:
-    """The buckets whose members are in more than one component, each with up to ``most`` hubs.
+def _hubs(held: DataFrame, most: int) -> DataFrame:
+    """(bucket, hubs) of the buckets whose members are in more than one component, with up to ``most`` hubs each.
 
     Hubs come from a bucket's smallest components, so that what a large family
     left over is tried against the family and not the other way round.
     """
     slot = F.pmod(F.xxhash64("node"), F.lit(most)).alias("slot")
-    parts = held.groupBy("bucket", slot, "component").agg(F.count("*").alias("size"), F.max(F.struct("meets", (-F.col("node")).alias("least"), "n")).alias("top"))
+    top = F.max(F.struct("meets", (-F.col("node")).alias("least"), "n", "bits1", "bits2")).alias("top")
+    parts = held.groupBy("bucket", slot, "component").agg(F.count("*").alias("size"), top)
     slots = parts.groupBy("bucket", "slot").agg(F.max(F.struct((-F.col("size")).alias("small"), "top", "component")).alias("h"), F.min("component").alias("low"), F.max("component").alias("high"))
-    hub = F.struct((-F.col("h.top.least")).alias("node"), F.col("h.component").alias("component"), F.col("h.top.n").alias("n"))
+    hub = F.struct((-F.col("h.top.least")).alias("node"), F.col("h.component").alias("component"), "h.top.n", "h.top.bits1", "h.top.bits2")
     hubs = slots.groupBy("bucket").agg(F.collect_list(hub).alias("hubs"), F.min("low").alias("low"), F.max("high").alias("high"))
-    return held.join(hubs.where("low < high").select("bucket", "hubs"), "bucket")
+    return hubs.where("low < high").select("bucket", "hubs")
 
 
-def _stars(asked: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each bucket's hubs and its members in other components, where the sizes of their sets allow a link."""
-    met = asked.select("node", "component", "n", F.explode("hubs").alias("hub")).where("component != hub.component")
+def _stars(held: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each bucket's hubs and its members in other components, where set sizes and bits allow a link."""
+    met = held.join(hubs, "bucket").select("node", "component", "n", "bits1", "bits2", F.explode("hubs").alias("hub")).where("component != hub.component")
     near = met.where(100 * F.least("n", "hub.n") >= PERCENT * F.greatest("n", "hub.n"))
+    different = sum(F.bit_count(F.col(bits).bitwiseXOR(F.col(f"hub.{bits}"))) for bits in ("bits1", "bits2"))
     node, hub = F.struct("node", "component"), F.struct("hub.node", "hub.component")
-    return near.select(F.least(node, hub).alias("a"), F.greatest(node, hub).alias("b")).distinct()
+    return near.where(different <= MOST_DIFFERENT_BITS).select(F.least(node, hub).alias("a"), F.greatest(node, hub).alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, text: DataFrame) -> DataFrame:
     """The components (a, b) of the pairs whose full shingle sets are similar enough."""
+    # Written, so that Spark knows how few documents are asked for and leaves all other texts where they are.
+    asked = written(pairs.select(F.explode(F.array("a.node", "b.node")).alias("node")).distinct(), "asked")
+    sets = written(text.join(asked, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_sets, "node long, shingles array<long>"), "sets")
     size_a, size_b = F.size("shingles_a").cast("long"), F.size("shingles_b").cast("long")
     both = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
     pairs = pairs.select(F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b"), F.col("a.component").alias("a"), F.col("b.component").alias("b"))
@@ -125,38 +134,33 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     are ignored.
     """
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketched = written(text.mapInArrow(_sketch, "doc_id long, n_shingles long, d1 long, d2 long, bands array<long>"), "sketches")
+    sketched = written(text.mapInArrow(_sketch, "doc_id long, n_shingles long, d1 long, d2 long, bits1 long, bits2 long, bands array<long>"), "sketches")
     # Documents of one set are one node, the smallest of their ids, so copies cost nothing from here on.
     classes = written(sketched.where("n_shingles > 0").groupBy("d1", "d2").agg(F.min("doc_id").alias("node")), "classes")
     nodes = sketched.join(classes.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
-    spread = nodes.where("n_shingles > 0").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
+    spread = nodes.where("n_shingles > 0").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "bits1", "bits2", F.explode("bands").alias("bucket"))
     met = spread.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     held = written(spread.join(met, "bucket"), "buckets")
-    # Written, so that Spark knows how few documents met any other and leaves all other texts where they are.
-    meets = written(held.groupBy("node").agg(F.sum("size").alias("meets")), "members")
-    sets = written(text.join(meets.select("node"), F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_sets, "node long, shingles array<long>"), "sets")
-    held = held.select("bucket", "node", "n", F.col("node").alias("component")).join(meets, "node")
+    meets = held.groupBy("node").agg(F.sum("size").alias("meets"))
+    held = held.drop("size").withColumn("component", F.col("node")).join(meets, "node")
 
-    links, hubs = None, 1
+    links, most = None, 1
     while True:
-        asked = written(_with_hubs(held, hubs), "buckets")
-        pairs = written(_stars(asked), "pairs")
-        if links is not None:
-            # Few documents are still in question, so their sets alone are dealt out again.
-            sets = written(sets.join(written(asked.select("node").distinct(), "asked"), "node", "left_semi"), "sets")
-        found = written(_confirmed(pairs, sets), "links")
-        links = found if links is None else links.union(found)
-        if not asked.limit(1).count() or hubs >= LEAST_HUBS and not found.limit(1).count():
+        hubs = written(_hubs(held, most), "hubs")
+        if not hubs.limit(1).count():
             break
+        pairs = written(_stars(held, hubs), "pairs")
+        found = written(_confirmed(pairs, text), "links")
+        links = found if links is None else links.union(found)
         # A hub has met all others of its bucket, and leaves it.
-        rest = asked.where(~F.array_contains(F.col("hubs.node"), F.col("node"))).drop("hubs")
+        rest = held.join(hubs, "bucket").where(~F.array_contains(F.col("hubs.node"), F.col("node"))).drop("hubs")
         joined = connected_components(found).select(F.col("node").alias("component"), F.col("component").alias("now"))
-        held = rest.join(joined, "component", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
-        hubs *= HUB_GROWTH
-    parts = connected_components(links)
-
-    grouped = classes.join(parts, "node", "left").select("d1", "d2", F.coalesce("component", "node").alias("component"))
-    joined = sketched.join(grouped, ["d1", "d2"], "left")
+        held = written(rest.join(joined, "component", "left").withColumn("component", F.coalesce("now", "component")).drop("now"), "buckets")
+        most *= HUB_GROWTH
+    grouped = classes.select("d1", "d2", "node", F.col("node").alias("component"))
+    if links is not None:
+        grouped = grouped.drop("component").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    joined = sketched.join(grouped.drop("node"), ["d1", "d2"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
