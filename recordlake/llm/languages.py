@@ -181,7 +181,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork, keep: list[str] |
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in text_blocks(batch.column(len(kept)), 1 << 20):
+            for first, end, data, offsets in text_blocks(batch.column(len(kept))):
                 windows, row = text_windows(data, offsets)
                 votes = np.zeros((end - first, len(network.languages)))
                 for at in range(0, len(row), 512):

@@ -34,7 +34,7 @@ BINS = BANDS * BINS_PER_BAND
 # At 0.75 similarity 16 of the 128 bits differ on average, and more than 36 in one pair of a million.
 MOST_DIFFERENT_BITS = 36
 # Every round has so many times the hubs of the one before.
-HUB_GROWTH = 4
+HUB_GROWTH = 8
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _PROBE = np.array([_RANDOM.permutation(BINS) for _ in range(BINS)])

@@ -14,8 +14,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text handled at once; temporaries take about 60 bytes per text byte.
-BLOCK_BYTES = 1 << 21
+# Bytes of text handled at once; temporaries take about 60 bytes per text byte, in every Python worker.
+BLOCK_BYTES = 1 << 19
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 

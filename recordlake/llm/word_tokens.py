@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from recordlake.llm.shingles import text_blocks
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 # Distinct words remembered in a worker (about 200 bytes each) before it starts afresh.
 WORDS_KEPT = 600_000
 WORDS_AT_ONCE = 20_000
