@@ -1,79 +1,71 @@
 """Balanced label propagation: copies of a text move to one shard while all shards keep equal row counts.
 
 Documents of equal text are linked. They start on even shards by a hash of
-their id. In every round the members of a group vote for the shard that holds
-most of them and move there; then each shard hands over what exceeds its quota,
-unlinked documents first, to shards with room. A group too large for a shard is
-cut into parts that vote for themselves.
+their row, and the members of a group vote for the shard that holds most of
+them. Groups settle whole, largest first: on the shard they voted for if it has
+room, else on the fullest one that has. Only a group that no shard has room for
+is cut, into as few parts as the room allows. Unlinked documents fill what is left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.llm.tables import numbered, text_key, written
 from recordlake.sources.tables import table_path
 
 SHARDS = 40
-ROUNDS = 3
-# Most linked documents that vote as one, and rows numbered in one task.
-PART_ROWS = 10_000
+# Groups with more than this fraction of all rows settle one by one, smaller ones in about as many bundles.
+UNITS = 20_000
+# Most rows numbered in one task, about.
+TASK_ROWS = 5_000
 
 
 def _between(place: Column, shares: list[tuple[int, int]]) -> Column:
     """The label of the interval that ``place`` falls in, for (label, length) intervals in a row from 0."""
-    out, start = F.lit(None).cast("int"), 0
+    out, end = F.when(F.lit(False), F.lit(0)), 0
     for label, n in shares:
-        if n:
-            out = F.when(place >= start, F.lit(label)).otherwise(out)
-        start += n
+        end += n
+        out = out.when(place < end, F.lit(label))
     return out
 
 
-def _linked_parts(nodes: DataFrame, quota: int) -> DataFrame:
-    """``nodes`` with ``part``, the hash of the linked documents that vote together; null where unlinked."""
-    sizes = nodes.groupBy("g1", "g2").agg(F.count("*").alias("_n")).where("_n > 1").withColumnsRenamed({"g1": "_g1", "g2": "_g2"})
-    # Written, so that the join deals both sides anew and Spark can split the rows of a very common text.
-    sizes = written(sizes, "groups")
-    most = max(1, min(quota // 4, PART_ROWS))
-    joined = nodes.join(sizes, (F.col("g1") == F.col("_g1")) & (F.col("g2") == F.col("_g2")), "left")
-    cut = F.pmod(F.xxhash64("node"), F.ceil(F.col("_n") / most))
-    part = F.when(F.col("_n").isNotNull(), F.xxhash64("g1", "g2", cut))
-    return joined.withColumn("part", part).drop("_g1", "_g2", "_n")
-
-
-def _vote(nodes: DataFrame) -> DataFrame:
-    """Move every linked document to the shard that holds most of its part."""
-    # Unlinked documents stay out of the join, where their null parts would meet in one task.
-    linked = nodes.where("part is not null")
-    held = linked.groupBy("part", "shard").agg(F.count("*").alias("_n"))
-    chosen = held.groupBy(F.col("part").alias("_part")).agg(F.max_by("shard", F.struct("_n", F.xxhash64("part", "shard"))).alias("_to"))
-    moved = linked.join(chosen, F.col("part") == F.col("_part")).withColumn("shard", F.col("_to")).drop("_part", "_to")
-    return moved.unionByName(nodes.where("part is null"))
-
-
-def _even_out(nodes: DataFrame, quotas: list[int], rows: int) -> DataFrame:
-    """Give every shard exactly its quota: rows beyond it, unlinked ones last in line, go where room is."""
-    # Linked rows come first, part by part, so that a part that must go goes together.
-    spread = max(1, rows // (len(quotas) * PART_ROWS) * 4)
-    by = F.when(F.col("part").isNull(), spread + F.pmod(F.xxhash64("node"), F.lit(spread))).otherwise(F.pmod(F.col("part"), F.lit(spread)))
-    placed = written(numbered(nodes, "shard", by, [F.col("part"), F.col("node")], "slot"), "shards")
-    counts = {r["shard"]: r["n"] for r in placed.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    over, room = [], []
-    for shard, quota in enumerate(quotas):
-        n = counts.get(shard, 0)
-        over.append(max(0, n - quota))
-        room.append((shard, max(0, quota - n)))
-    if not sum(over):
-        return placed
-    quota_of, earlier = F.array(*map(F.lit, quotas)), F.array(*[F.lit(sum(over[:i])) for i in range(len(over))])
-    excess = F.col("slot") - F.get(quota_of, F.col("shard"))
-    going = F.get(earlier, F.col("shard")) + excess
-    return placed.withColumn("shard", F.when(excess >= 0, _between(going, room)).otherwise(F.col("shard"))).drop("slot")
-
-
-def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def _linked_groups(nodes: DataFrame, shards: int, rows: int) -> DataFrame:
+    """(g1, g2, n, home, large, u1, u2): texts with copies, the shard they vote for, and the unit they settle in."""
+    start = F.pmod(F.xxhash64("node", F.lit(7)), F.lit(shards)).cast("int")
+    held = nodes.groupBy("g1", "g2", start.alias("home")).agg(F.count("*").alias("n"))
+    voted = F.max_by("home", F.struct("n", F.xxhash64("g1", "g2", "home")))
+    groups = held.groupBy("g1", "g2").agg(F.sum("n").alias("n"), voted.alias("home")).where("n > 1")
+    groups = groups.withColumn("large", F.col("n") * UNITS > rows)
+    bundle = F.pmod("g2", F.lit(max(1, UNITS // shards)))
+    return groups.withColumns({"u1": F.when(F.col("large"), F.col("g1")).otherwise(F.col("home")), "u2": F.when(F.col("large"), F.col("g2")).otherwise(bundle)})
+
+
+def _settled(units: Sequence[Row], quotas: list[int], at_home: bool) -> tuple[list[list[tuple[int, int]]], list[int]]:
+    """The (shard, rows) parts of each unit, given largest first, and the room that stays in each shard."""
+    room, settled = np.array(quotas), []
+    for unit in units:
+        parts, left = [], unit["n"]
+        while left:
+            if at_home and room[unit["home"]] >= left:
+                shard = unit["home"]
+            elif room.max() >= left:
+                shard = int(np.where(room >= left, room, room.max() + 1).argmin())
+            else:
+                shard = int(room.argmax())
+            part = min(left, int(room[shard]))
+            parts.append((shard, part))
+            room[shard] -= part
+            left -= part
+        settled.append(parts)
+    return settled, room.tolist()
+
+
+def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot): every row in one of ``shards`` shards whose counts differ by one at most.
 
     ``size`` is the text's UTF-8 bytes plus 16, ``slot`` a gapless number from
@@ -86,13 +78,35 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     base = written(base.withColumn("node", F.monotonically_increasing_id()), "documents")
     rows = base.count()
     quotas = [rows // shards + (shard < rows % shards) for shard in range(shards)]
-    nodes = _linked_parts(base, quotas[-1]).withColumn("shard", F.pmod(F.xxhash64("node", F.lit(7)), F.lit(shards)).cast("int"))
-    nodes = written(nodes, "nodes")
-    for _ in range(rounds):
-        nodes = _even_out(_vote(nodes.drop("slot")), quotas, rows)
-    if "slot" not in nodes.columns:
-        spread = max(1, rows // (shards * PART_ROWS) * 4)
-        nodes = numbered(nodes, "shard", F.pmod(F.xxhash64("node"), F.lit(spread)), [F.col("node")], "slot")
+    groups = written(_linked_groups(base, shards, rows), "groups")
+    units = groups.groupBy("u1", "u2").agg(F.sum("n").alias("n"), F.min("home").alias("home")).collect()
+    units.sort(key=lambda u: (-u["n"], u["u1"], u["u2"]))
+    # Where votes crowd groups so that some are cut, the tightest places may hold more of them whole.
+    settled, room = min((_settled(units, quotas, at_home) for at_home in (True, False)), key=lambda s: sum(map(len, s[0])))
+
+    # Rows of a cut unit, and at last the unlinked ones, take their turn to fill (shard, rows) shares in a row.
+    places, shares, starts = [], [], [0]
+    for unit, parts in zip(units, settled):
+        whole = len(parts) == 1
+        places.append((unit["u1"], unit["u2"], parts[0][0] if whole else None, None if whole else len(starts) - 1))
+        if not whole:
+            shares += parts
+            starts.append(starts[-1] + unit["n"])
+    shares += enumerate(room)
+    unit_places = F.broadcast(docs.sparkSession.createDataFrame(places, "u1 long, u2 long, shard int, turn int"))
+    # Written, so that the join deals both sides anew and Spark can split the rows of a very common text.
+    goes = written(groups.join(unit_places, ["u1", "u2"]).select(F.col("g1").alias("_g1"), F.col("g2").alias("_g2"), "large", "shard", "turn"), "places")
+    nodes = written(base.join(goes, (F.col("g1") == F.col("_g1")) & (F.col("g2") == F.col("_g2")), "left").drop("_g1", "_g2"), "nodes")
+
+    spread = rows // (shards * TASK_ROWS) + 1
+    # Only a large group is dealt out row by row; in a bundle, copies stay next to each other.
+    bucket = F.pmod(F.when(F.col("large"), F.xxhash64("node")).otherwise(F.col("g1")), F.lit(shards * spread))
+    waiting = nodes.where("shard is null").withColumn("turn", F.coalesce("turn", F.lit(len(starts) - 1)))
+    waiting = numbered(waiting, "turn", bucket, [F.col("g1"), F.col("g2"), F.col("node")], "place")
+    place = F.get(F.array(*map(F.lit, starts)), F.col("turn")) + F.col("place")
+    filled = waiting.withColumn("shard", _between(place, shares)).drop("place")
+    nodes = written(nodes.where("shard is not null").unionByName(filled), "shards")
+    nodes = numbered(nodes, "shard", F.pmod(F.xxhash64("node"), F.lit(spread)), [F.col("node")], "slot")
     return nodes.select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot"))
 
 

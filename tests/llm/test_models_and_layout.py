@@ -6,9 +6,11 @@ import hashlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from recordlake.llm import sharding
 from recordlake.llm.chat_format import chat_digests, escape, format_chats, formatted_text, read_turns, unescape
 from recordlake.llm.languages import corpus_languages, fit_languages, identify_languages
 from recordlake.llm.neighbours import corpus_neighbours, nearest_neighbours
@@ -47,10 +49,24 @@ def test_shards_are_even_and_keep_copies_together(spark, data_root):
     where = defaultdict(list)
     for r in got:
         where[r.text_crc32, r.size].append(r.shard)
-    copies = [s for s in where.values() if 1 < len(s) <= 50]
+    copies = [s for s in where.values() if 1 < len(s) <= 250]
     assert sum(max(Counter(s).values()) for s in copies) > 0.95 * sum(map(len, copies))
 
 
+@pytest.mark.parametrize("units", [sharding.UNITS, 10])
+def test_shards_cut_only_groups_that_none_can_hold(spark, monkeypatch, units):
+    monkeypatch.setattr(sharding, "UNITS", units)
+    sizes = {"a": 230, "b": 100, "c": 99, "d": 60, "e": 40, "f": 26, **{f"pair {i}": 2 for i in range(40)}}
+    texts = [text for text, n in sizes.items() for _ in range(n)]
+    texts += [f"single {i}" for i in range(800 - len(texts))]
+    got = balanced_shards(documents(spark, list(enumerate(texts))), 8).collect()
+    _check_shards(got, 8)
+    where = defaultdict(set)
+    for r in got:
+        where[texts[r.doc_id]].add(r.shard)
+    assert {text: len(s) for text, s in where.items() if len(s) > 1} == {"a": 3}
+
+
 def test_shards_of_odd_rows(spark):
     got = balanced_shards(documents(spark, [*ODD, (None, "x"), *[(i, "the same") for i in range(100, 150)]]), 7).collect()
     assert len(got) == len(ODD) + 51 and {(1, 16), (2, 16), (9, 16 + 17)} <= {(r.doc_id, r["size"]) for r in got}
