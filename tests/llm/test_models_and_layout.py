@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from recordlake.llm import sharding
 from recordlake.llm.chat_format import chat_digests, escape, format_chats, formatted_text, read_turns, unescape
-from recordlake.llm.languages import corpus_languages, fit_languages, identify_languages
+from recordlake.llm.languages import corpus_languages, fit_languages, held_out, identify_languages
 from recordlake.llm.neighbours import corpus_neighbours, nearest_neighbours
 from recordlake.llm.sharding import balanced_shards, corpus_shards
 from tests.llm.rows import ODD, documents
@@ -143,3 +143,11 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
         assert docs.schema == before.schema and 0.6 * before.count() < docs.count() <= before.count(), name
     assert docs.where("text is null or n_chars <> char_length(text)").count() == 0
     assert corpus_pipeline.run(spark, f"{data_root}/sf0.01").select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_keeps_documents_when_no_language_can_be_learned(spark):
+    docs = documents(spark, ODD)
+    got = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in got) == [4, 4, 5, 6, 7, 9]
+    held = docs.withColumn("lang", F.when(held_out(F.col("doc_id")), "en"))
+    assert held.where("lang is not null and text is not null").count() and corpus_pipeline.known_language(spark, held, "").count() == 6
