@@ -32,9 +32,16 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of every group of near duplicates: the one with the smallest id, or without any if none has one.
+
+    Rows with null or repeated ids are documents of their own.
+    """
+    # Written, so that every row has the same key whenever it is read.
+    keyed = written(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed")
+    grouped = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
+    kept = grouped.join(keyed.select("_key", "doc_id"), "_key").groupBy("component_id").agg(first.alias("first")).select("first._key")
+    return keyed.join(kept, "_key", "left_semi").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

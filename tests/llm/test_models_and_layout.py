@@ -15,7 +15,7 @@ from recordlake.llm.chat_format import chat_digests, escape, format_chats, forma
 from recordlake.llm.languages import corpus_languages, fit_languages, held_out, identify_languages
 from recordlake.llm.neighbours import corpus_neighbours, nearest_neighbours
 from recordlake.llm.sharding import balanced_shards, corpus_shards
-from tests.llm.rows import ODD, documents
+from tests.llm.rows import LONG, ODD, documents
 
 
 def test_languages_of_held_out_documents(spark, data_root):
@@ -151,3 +151,10 @@ def test_pipeline_keeps_documents_when_no_language_can_be_learned(spark):
     assert sorted(r.doc_id for r in got) == [4, 4, 5, 6, 7, 9]
     held = docs.withColumn("lang", F.when(held_out(F.col("doc_id")), "en"))
     assert held.where("lang is not null and text is not null").count() and corpus_pipeline.known_language(spark, held, "").count() == 6
+
+
+def test_pipeline_keeps_one_row_of_each_group_whatever_its_id(spark):
+    one, two, three, four = (" ".join(f"{word}{i}" for i in range(40)) for word in ("a", "b", "c", "d"))
+    rows = [(None, one), (None, two), (None, two), (7, three), (7, three), (7, four), (9, LONG), (None, LONG), (8, LONG + "end"), (None, "...")]
+    got = corpus_pipeline.one_of_each_group(spark, documents(spark, rows), "").collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter([(None, one), (None, two), (7, three), (7, four), (8, LONG + "end"), (None, "...")])
