@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlake.llm.languages import fit_languages, held_out, identify_languages
+from recordlake.llm.languages import UNDETERMINED, fit_languages, held_out, identify_languages
 from recordlake.llm.near_duplicates import near_duplicates
 from recordlake.llm.packing import pack_documents
 from recordlake.llm.repeated_lines import drop_repeated_lines
@@ -18,10 +18,15 @@ from recordlake.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in some language: those without text or without a single letter go."""
+    """Name the language of documents that have none in ``lang``; those without text or without a single letter go.
+
+    Without labels to learn from, ``lang`` stays null.
+    """
     network = fit_languages(docs.where(~held_out(F.col("doc_id"))))
     # Only these score 0. A text with letters stays even if there were no labels to learn languages from.
-    return identify_languages(docs, network).where("score > 0").select(*docs.columns)
+    found = identify_languages(docs, network).where("score > 0")
+    learned = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", learned)).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

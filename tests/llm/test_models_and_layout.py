@@ -148,7 +148,7 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
 def test_pipeline_keeps_documents_when_no_language_can_be_learned(spark):
     docs = documents(spark, ODD)
     got = corpus_pipeline.known_language(spark, docs, "").collect()
-    assert sorted(r.doc_id for r in got) == [4, 4, 5, 6, 7, 9]
+    assert sorted(r.doc_id for r in got) == [4, 4, 5, 6, 7, 9] and {r.lang for r in got} == {None}
     held = docs.withColumn("lang", F.when(held_out(F.col("doc_id")), "en"))
     assert held.where("lang is not null and text is not null").count() and corpus_pipeline.known_language(spark, held, "").count() == 6
 
@@ -158,3 +158,13 @@ def test_pipeline_keeps_one_row_of_each_group_whatever_its_id(spark):
     rows = [(None, one), (None, two), (None, two), (7, three), (7, three), (7, four), (9, LONG), (None, LONG), (8, LONG + "end"), (None, "...")]
     got = corpus_pipeline.one_of_each_group(spark, documents(spark, rows), "").collect()
     assert Counter((r.doc_id, r.text) for r in got) == Counter([(None, one), (None, two), (7, three), (7, four), (8, LONG + "end"), (None, "...")])
+
+
+def test_pipeline_names_missing_languages(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null")
+    given = {r.doc_id: r.lang for r in docs.select("doc_id", "lang").collect()}
+    hidden = held_out(F.col("doc_id"))
+    got = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.when(~hidden, F.col("lang"))), "").select("doc_id", "lang", hidden.alias("hidden")).collect()
+    assert all(r.lang == given[r.doc_id] for r in got if not r.hidden)
+    named = [r.lang == given[r.doc_id] for r in got if r.hidden]
+    assert len(named) > 100 and sum(named) > 0.9 * len(named)
