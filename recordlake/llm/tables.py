@@ -41,3 +41,18 @@ def numbered(df: DataFrame, group: str, bucket: Column, order: list[Column], nam
     place = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order)) - 1
     joined = df.withColumn("_place", place).join(before, (F.col(group) == F.col("_group")) & (F.col("_bucket") == F.col("_of")))
     return joined.withColumn(name, F.col("_before") + F.col("_place")).drop("_bucket", "_group", "_of", "_before", "_place")
+
+
+def ranked(df: DataFrame, groups: list[str], order: list[Column], name: str) -> DataFrame:
+    """``df`` with gapless numbers from 0 by ``order`` in column ``name``, within each value of ``groups``.
+
+    Rows are sorted over the whole cluster and only counted per task, so many
+    tasks number a group of any size. ``groups`` may be empty and hold no nulls.
+    """
+    by = [*map(F.col, groups), *order]
+    placed = written(df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_row", F.monotonically_increasing_id()), "ranked")
+    placed = placed.withColumn("_part", F.shiftright("_row", 33))
+    runs = placed.groupBy(*groups, "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(*groups, "_part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return placed.join(runs, [*groups, "_part"]).withColumn(name, F.col("_row") + F.col("_shift")).drop("_part", "_row", "_shift")
