@@ -79,10 +79,7 @@ def curate(
     """
     run = CurationRun(spark, lake_root)
     run.ingest(drops, salt, seed, one_batch)
-    run.validate()
-    run.refine()
-    run.extract()
-    run.commit(at=at)
+    run.finish(at)
     return run.lake
 
 

@@ -7,17 +7,21 @@ Layout of a lake folder written by these steps::
     <root>/refined/complaints.staged/run=<id>    typed, cleaned, sorted by id
     <root>/refined/collections/<name>.parquet    entity collections, by year/month
     <root>/refined/complaints.parquet            the insert-only pool
+    <root>/journal/<stage>/<id>                  what a finished stage wrote
+    <root>/archive/...                           staged tables whose next stage is done
 
-Each step reads the table that the step before it wrote, and removes that
-input once its own output is written. A run only ever removes the staged
-folders it created itself, so the leftovers of a crashed run stay for
-inspection; the dedup in validate/commit and the anti join against the pool
-make replaying a batch harmless.
+Each step reads the table that the step before it wrote, and puts that input
+away once its own output is written. A step that the journal has as done is not
+done again, so a run that stopped anywhere goes on from there, in the same
+process or another: every attempt writes a folder of its own that counts only
+once it is in the journal, and the anti joins against pool and collections make
+it harmless to append a batch again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -29,9 +33,16 @@ from recordlake.functions import utc_date, year_month
 from recordlake.operators.entities import ENTITY_FIELDS, PARTITION_COLUMNS, collection_schema, extract_entities
 from recordlake.operators.records import keep_first, new_rows, tie_break_columns
 from recordlake.plans.complaints import COMMITTED_COLUMNS, DEFAULT_SALT, DEFAULT_SEED, csv_only, ingest, refine, validate
-from recordlake.sources.tables import append_partitioned, append_table, read_existing, read_table, spread, table_path
+from recordlake.sources.files import Journal, exists, file_system, move, names_in
+from recordlake.sources.tables import append_partitioned, append_table, read_existing, spread, table_path
 
 LANDING_DAY = "landing_day"
+# Tells fully equal raw rows apart; not stored in the pool.
+RECORD_ID = "record_id"
+STAGES = ("ingest", "validate", "refine", "extract", "commit")
+# The stage that writes each zone.
+WRITTEN_BY = {"raw": "ingest", "trusted": "validate", "refined": "refine"}
+LANDED = "landed"
 
 
 @dataclass(frozen=True)
@@ -40,8 +51,20 @@ class LakeLayout:
 
     root: str
 
+    def zone(self, zone: str) -> str:
+        return f"{self.root.rstrip('/')}/{zone}/complaints.staged"
+
     def staged(self, zone: str, run_id: str) -> str:
-        return f"{self.root.rstrip('/')}/{zone}/complaints.staged/run={run_id}"
+        return f"{self.zone(zone)}/run={run_id}"
+
+    def archived(self, path: str) -> str:
+        """Where a folder of the lake goes once it is used up."""
+        root = self.root.rstrip("/")
+        return f"{root}/archive{path.removeprefix(root)}"
+
+    @property
+    def journal(self) -> str:
+        return f"{self.root.rstrip('/')}/journal"
 
     @property
     def pool(self) -> str:
@@ -51,48 +74,97 @@ class LakeLayout:
         return table_path(f"{self.root.rstrip('/')}/refined/collections", name)
 
 
+def _raw_rows(drops: DataFrame, salt: str, seed: int, one_batch: bool = False) -> DataFrame:
+    """Ingested rows of '.csv' files with their landing day and an id of their own."""
+    day = F.lit(dt.date(1970, 1, 1)) if one_batch else utc_date("landed_at")
+    record = F.concat(F.lit(f"{uuid.uuid4().hex[:8]}-"), F.monotonically_increasing_id().cast("string"))
+    return ingest(csv_only(spread(drops)), salt, seed).withColumn(RECORD_ID, record).withColumn(LANDING_DAY, day)
+
+
+def _read_staged(spark: SparkSession, base: str, entry: dict) -> DataFrame:
+    """The rows of a journal entry's folders under ``base``."""
+    schema = StructType.fromJson(json.loads(entry["schema"]))
+    return spark.read.schema(schema).option("basePath", base).parquet(*entry["paths"]).select(*schema.names)
+
+
 class CurationRun:
     """One run of the stages over a lake, each landing day of its rows a batch of its own.
 
-    Call the steps in order; a batch without any valid row passes through all
-    of them and adds nothing.
+    Call the steps in order, or ``finish`` for all that are left. A step
+    without input does nothing; a batch without any valid row passes through
+    all of them and adds nothing. Give the ``run_id`` of an earlier run to go on
+    with it. ``keep_staged`` archives used staged tables that would be removed;
+    those that an earlier process wrote are always archived.
     """
 
-    def __init__(self, spark: SparkSession, lake_root: str):
-        self.spark, self.lake, self.run_id = spark, LakeLayout(lake_root), uuid.uuid4().hex[:12]
-        self._schemas: dict[str, StructType] = {}
+    def __init__(self, spark: SparkSession, lake_root: str, run_id: str | None = None, keep_staged: bool = False):
+        self.spark, self.lake, self.keep_staged = spark, LakeLayout(lake_root), keep_staged
+        # Sorts by the time of the start.
+        self.run_id = run_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+        self.journal = Journal(spark, self.lake.journal)
+        self._made: set[str] = set()
+
+    def done(self, stage: str) -> bool:
+        return self.journal.read(stage, self.run_id) is not None
 
-    def staged(self, zone: str) -> DataFrame:
-        """The staged table that this run wrote to ``zone``, with the columns it was written with."""
-        return read_table(self.spark, self.lake.staged(zone, self.run_id), self._schemas[zone])
+    def staged(self, zone: str) -> DataFrame | None:
+        """The staged table that this run wrote to ``zone``, archived or not, with the columns it was written with."""
+        entry = self.journal.read(WRITTEN_BY[zone], self.run_id)
+        if entry is None:
+            return None
+        there = [p for p in entry["paths"] if exists(self.spark, p)]
+        away = [self.lake.archived(p) for p in entry["paths"] if p not in there]
+        parts = [_read_staged(self.spark, base, entry | {"paths": paths}) for base, paths in ((self.lake.zone(zone), there), (self.lake.archived(self.lake.zone(zone)), away)) if paths]
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-    def _remove_staged(self, zone: str) -> None:
-        if zone in self._schemas:
-            jvm = self.spark.sparkContext._jvm
-            path = jvm.org.apache.hadoop.fs.Path(self.lake.staged(zone, self.run_id))
-            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-            del self._schemas[zone]
+    def _write(self, zone: str, rows: DataFrame, sort: list | None = None) -> None:
+        path = f"{self.lake.staged(zone, self.run_id)}/attempt={uuid.uuid4().hex[:6]}"
+        if sort:
+            rows.orderBy(*sort).write.partitionBy(LANDING_DAY).parquet(path)
+        else:
+            append_partitioned(rows, path, [LANDING_DAY])
+        self.journal.write(WRITTEN_BY[zone], self.run_id, {"paths": [path], "schema": rows.schema.json()})
+        self._made.add(zone)
+
+    def _put_away(self, zone: str) -> None:
+        """Remove the used staged table of ``zone`` if this object wrote it, else archive it."""
+        entry = self.journal.read(WRITTEN_BY[zone], self.run_id)
+        own = self.lake.staged(zone, self.run_id)
+        for path in entry["paths"] if entry else ():
+            if path.startswith(f"{own}/"):
+                if zone in self._made and not self.keep_staged:
+                    fs, folder = file_system(self.spark, own)
+                    fs.delete(folder, True)
+                    continue
+                path = own
+            elif path.startswith(self.lake.zone("raw")) and "/attempt=" in path and f"/{LANDING_DAY}=" not in path:
+                path = path.rpartition("/")[0]
+            move(self.spark, path, self.lake.archived(path))
 
     def ingest(self, drops: DataFrame, salt: str = DEFAULT_SALT, seed: int = DEFAULT_SEED, one_batch: bool = False) -> None:
         """Write the rows of '.csv' files to the raw zone; with ``one_batch`` all days are one batch."""
-        day = F.lit(dt.date(1970, 1, 1)) if one_batch else utc_date("landed_at")
-        rows = ingest(csv_only(spread(drops)), salt, seed).withColumn(LANDING_DAY, day)
-        append_partitioned(rows, self.lake.staged("raw", self.run_id), [LANDING_DAY])
-        self._schemas["raw"] = rows.schema
+        if not self.done("ingest"):
+            self._write("raw", _raw_rows(drops, salt, seed, one_batch))
+
+    def take(self, paths: list[str], schema: str) -> None:
+        """Take raw rows that ``land_batch`` wrote as this run's, in place of ``ingest``."""
+        self.journal.write("ingest", self.run_id, {"paths": paths, "schema": schema})
 
     def validate(self) -> None:
         """Write the newest valid row per batch and complaint id to the trusted zone."""
-        rows = validate(spread(self.staged("raw")), [LANDING_DAY])
-        append_partitioned(rows, self.lake.staged("trusted", self.run_id), [LANDING_DAY])
-        self._schemas["trusted"] = rows.schema
-        self._remove_staged("raw")
+        if not self.done("ingest"):
+            return
+        if not self.done("validate"):
+            self._write("trusted", validate(spread(self.staged("raw")), [LANDING_DAY]))
+        self._put_away("raw")
 
     def refine(self) -> None:
         """Write typed and cleaned rows to the refined zone, sorted by complaint id."""
-        rows = refine(spread(self.staged("trusted"))).orderBy(F.col(LANDING_DAY), F.col("complaint_id").asc_nulls_last())
-        rows.write.mode("append").partitionBy(LANDING_DAY).parquet(self.lake.staged("refined", self.run_id))
-        self._schemas["refined"] = rows.schema
-        self._remove_staged("trusted")
+        if not self.done("validate"):
+            return
+        if not self.done("refine"):
+            self._write("refined", refine(spread(self.staged("trusted"))), sort=[F.col(LANDING_DAY), F.col("complaint_id").asc_nulls_last()])
+        self._put_away("trusted")
 
     def extract(self, names: list[str] | None = None) -> None:
         """Append the run's new entities to the collections (all, or those in ``names``), by year and month.
@@ -100,11 +172,15 @@ class CurationRun:
         A collection stores a complaint id on the first day it is the newest
         row of its entity, and never an id it already holds.
         """
+        if not self.done("refine") or self.done("extract"):
+            return
         refined = spread(self.staged("refined"))
         for name in names or ENTITY_FIELDS:
             path, fields = self.lake.collection(name), ENTITY_FIELDS[name]
             existing = read_existing(self.spark, path, collection_schema(fields))
             append_partitioned(_first_day_entities(refined, fields, existing), path, PARTITION_COLUMNS)
+        if names is None:
+            self.journal.write("extract", self.run_id, {})
 
     def commit(self, committed: DataFrame | None = None, at: dt.datetime | None = None) -> None:
         """Append to the pool each complaint id that neither it nor ``committed`` holds yet.
@@ -112,12 +188,69 @@ class CurationRun:
         An id comes in the version of its first valid day, stamped with ``at``
         or else with that day's greatest refined ``landed_at``.
         """
-        own = read_existing(self.spark, self.lake.pool, "complaint_id string")
-        delta = _first_day_commits(spread(self.staged("refined")), [own, committed], at)
-        # Materialised in the shared checkpoint folder before it is appended to the table it
-        # was anti-joined against, so no recomputation can see its own rows.
-        append_table(delta.checkpoint(eager=True), self.lake.pool)
-        self._remove_staged("refined")
+        if not self.done("refine"):
+            return
+        if not self.done("commit"):
+            own = read_existing(self.spark, self.lake.pool, "complaint_id string")
+            delta = _first_day_commits(spread(self.staged("refined")), [own, committed], at)
+            # Materialised in the shared checkpoint folder before it is appended to the table it
+            # was anti-joined against, so no recomputation can see its own rows.
+            append_table(delta.checkpoint(eager=True), self.lake.pool)
+            self.journal.write("commit", self.run_id, {})
+        self._put_away("refined")
+
+    def finish(self, at: dt.datetime | None = None) -> None:
+        """All steps after ingestion that aren't done yet."""
+        self.validate()
+        self.refine()
+        self.extract()
+        self.commit(at=at)
+
+
+def unfinished_runs(spark: SparkSession, lake_root: str) -> list[str]:
+    """Ids of the runs that ingested rows but didn't commit them yet, oldest first."""
+    journal = Journal(spark, LakeLayout(lake_root).journal)
+    return sorted(set(journal.names("ingest")) - set(journal.names("commit")))
+
+
+def land_batch(spark: SparkSession, lake_root: str, rows: DataFrame, name: str, salt: str = DEFAULT_SALT, seed: int = DEFAULT_SEED) -> None:
+    """Write landed rows to the raw zone, by landing day, to wait there until their days are over.
+
+    A batch of a ``name`` that was written before is left out, so a stream may hand it over again.
+    """
+    lake = LakeLayout(lake_root)
+    journal = Journal(spark, lake.journal)
+    if journal.read(LANDED, name) is None:
+        raw = _raw_rows(rows, salt, seed)
+        path = f"{lake.staged('raw', name)}/attempt={uuid.uuid4().hex[:6]}"
+        append_partitioned(raw, path, [LANDING_DAY])
+        journal.write(LANDED, name, {"paths": [path], "schema": raw.schema.json()})
+
+
+def curate_landed_days(spark: SparkSession, lake_root: str, before: dt.date | None = None) -> None:
+    """Curate all landed rows of days before ``before`` (default: today, in UTC), each day whole.
+
+    Runs that stopped half-way are finished first. Rows of later days stay for a later call.
+    """
+    for run_id in unfinished_runs(spark, lake_root):
+        CurationRun(spark, lake_root, run_id).finish()
+    lake, last = LakeLayout(lake_root), f"{LANDING_DAY}={before or dt.datetime.now(dt.timezone.utc).date()}"
+    journal = Journal(spark, lake.journal)
+    waiting = {n.removeprefix("run=") for n in names_in(spark, lake.zone("raw"))} & set(journal.names(LANDED))
+    paths, schema = [], None
+    for name in sorted(waiting):
+        entry = journal.read(LANDED, name)
+        [path] = entry["paths"]
+        days = [n for n in names_in(spark, path) if n.startswith(f"{LANDING_DAY}=")]
+        over = [d for d in days if d < last]
+        if over:
+            schema = entry["schema"]
+            whole = over == days and not exists(spark, lake.archived(path))
+            paths += [path] if whole else [f"{path}/{d}" for d in over]
+    if paths:
+        run = CurationRun(spark, lake_root)
+        run.take(paths, schema)
+        run.finish()
 
 
 def _first_day_entities(refined: DataFrame, fields: list[str], existing: DataFrame | None) -> DataFrame:
@@ -140,5 +273,5 @@ def _first_day_commits(refined: DataFrame, held: list[DataFrame | None], at: dt.
     # One clock row per landing day of the batch: a calendar-bounded table.
     stamped = fresh.join(F.broadcast(clocks), fresh[LANDING_DAY] == clocks["_clock_day"])
     stamp = F.lit(at).cast("timestamp") if at is not None else F.col("_clock")
-    extras = [c for c in refined.columns if c not in COMMITTED_COLUMNS and c != LANDING_DAY]
+    extras = [c for c in refined.columns if c not in (*COMMITTED_COLUMNS, LANDING_DAY, RECORD_ID)]
     return stamped.withColumn("committed_at", stamp).select(*COMMITTED_COLUMNS, *extras)

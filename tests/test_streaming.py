@@ -5,14 +5,15 @@ The names, messages and ids in the CSV files are made up for the test.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from recordlake.plans import curation
-from recordlake.streaming import curate_drop_stream, curate_landing_stream, incremental, ingest_landing_stream, read_curated_pool
+from recordlake.plans.stages import CurationRun
+from recordlake.streaming import curate_drop_stream, curate_landing_stream, ingest_landing_stream, read_curated_pool
 from tests.compare import spark_rows
 
 HEADER = "Complaint ID,Customer Name,Consumer Message,Date Received\n"
@@ -46,7 +47,7 @@ def test_late_files_are_read_and_resent_names_refused(spark, scratch):
     _land(landing, "b.csv", "3,Cy,three,1/2/2024\n")
     with pytest.raises(ValueError, match="b.csv"):
         ingest_landing_stream(spark, landing, raw, archive, checkpoint)
-    assert os.path.exists(f"{landing}/b.csv") and names() == ["a.csv", "b.csv"]
+    assert os.listdir(landing) == ["b.csv"] and sorted(os.listdir(archive)) == ["a.csv", "b.csv"] and names() == ["a.csv", "b.csv"]
 
 
 def test_folder_of_csv_files_to_the_pool(spark, scratch):
@@ -61,30 +62,41 @@ def test_folder_of_csv_files_to_the_pool(spark, scratch):
     run()
     run()
     assert sorted(r.text_cleaned for r in read_curated_pool(spark, lake).collect()) == ["first", "second", "third"]
-    assert [n for _, _, names in os.walk(archive) for n in names if n == "a.csv"]
+    _land(landing, "today.csv", "4,Di,fourth,1/2/2024\n")
+    run()
+    assert read_curated_pool(spark, lake).count() == 3
+    _land(landing, "late.csv", "4,Di,corrected,1/2/2024\n5,Ed,fifth,1/2/2024\n")
+    curate_landing_stream(spark, landing, lake, archive, checkpoint, before=dt.date.today() + dt.timedelta(days=2))
+    assert read_curated_pool(spark, lake).count() == 5
+    assert os.listdir(landing) == [] and sorted(os.listdir(archive)) == ["a.csv", "b.csv", "empty.csv", "late.csv", "today.csv"]
+
+
+def _crashing(patched, step: str, after: bool) -> None:
+    """Make a stage stop with an error, before or after it has done its work."""
+    whole = getattr(CurationRun, step)
+
+    def stopped(self, *args, **more):
+        if after:
+            whole(self, *args, **more)
+        raise RuntimeError(f"stopped in {step}")
 
+    patched.setattr(CurationRun, step, stopped)
 
-def test_drop_stream_in_two_runs_and_after_a_crash(spark, data_root, scratch, monkeypatch):
+
+def test_days_spread_over_batches_and_crashes_change_nothing(spark, data_root, scratch, monkeypatch):
     landing, lake, archive, checkpoint = _folders(scratch)
     sf_dir = f"{data_root}/odd"
     drops = spark.read.parquet(f"{sf_dir}/complaint_drops.parquet")
-    days = sorted({r.d for r in drops.select(F.to_date("landed_at").alias("d")).distinct().collect()})
-    early = F.to_date("landed_at") < F.lit(days[len(days) // 2])
-    run = lambda: curate_drop_stream(spark, landing, lake, archive, checkpoint, drops.schema)
-    drops.where(early).write.parquet(landing)
-    run()
-    drops.where(~early).write.mode("append").parquet(landing)
-
-    def crash(*args):
-        curation.curate(*args)
-        raise RuntimeError("stopped after the pool append, before the batch was recorded")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(incremental, "curate", crash)
-        with pytest.raises(Exception, match="stopped after"):
+    # Every file holds rows of all days, and every micro-batch reads one or two files.
+    run = lambda: curate_drop_stream(spark, landing, lake, archive, checkpoint, drops.schema, max_files_per_trigger=2)
+    drops.repartition(4, "complaint_id").write.parquet(landing)
+    for step, after in (("validate", True), ("extract", False), ("extract", True), ("_put_away", False)):
+        with monkeypatch.context() as patched, pytest.raises(Exception, match=f"stopped in {step}"):
+            _crashing(patched, step, after)
             run()
     run()
     assert _sorted(read_curated_pool(spark, lake)) == _sorted(curation.curate_daily(spark, sf_dir))
     for name in ("users", "channels"):
         ids = curation.read_collection(spark, curation.LakeLayout(lake), name).select("complaint_id")
         assert ids.count() == ids.distinct().count()
+    assert not [n for n in os.listdir(landing) if n.endswith(".parquet")]
