@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from recordlake.functions import l2_normalize
 
+# Rounding may tell equal distances apart by less than this.
+NEARER_BY = 1e-9
+
 
 def _nearest_center_task(centers: np.ndarray, labels: np.ndarray):
-    """Assign each row of a pandas batch to its nearest centre (ties to the lower label)."""
+    """Assign each row of a pandas batch to its nearest centre; one that isn't nearer than its old one doesn't count."""
     order = np.argsort(labels, kind="stable")
     centers, labels = centers[order], labels[order]
 
@@ -31,7 +34,11 @@ def _nearest_center_task(centers: np.ndarray, labels: np.ndarray):
                 continue
             mat = np.stack([np.asarray(v, dtype="float64") for v in pdf["vec"]])
             dist = (mat * mat).sum(axis=1)[:, None] - 2.0 * mat @ centers.T + (centers * centers).sum(axis=1)[None, :]
-            yield pdf.assign(cluster=labels[np.argmin(dist, axis=1)].astype("int32"))
+            nearest, rows = np.argmin(dist, axis=1), np.arange(len(dist))
+            # A row stays where it is unless another centre is clearly nearer, or ties could go on for ever.
+            own = np.searchsorted(labels, pdf["_old"])
+            stays = dist[rows, own] - dist[rows, nearest] <= NEARER_BY
+            yield pdf.assign(cluster=labels[np.where(stays, own, nearest)].astype("int32"))
 
     return run
 

@@ -211,7 +211,7 @@ __all__ = [
 
 # SQL statements (DuckDB) of the pools the jobs end with, stated in one pass.
 
-_TIE_BREAK_SQL = """ingested_at DESC NULLS LAST, drop_file DESC NULLS LAST, landed_at NULLS LAST,
+CURATION_ORDER_SQL = """ingested_at DESC NULLS LAST, drop_file DESC NULLS LAST, landed_at NULLS LAST,
                customer_name NULLS LAST, consumer_message NULLS LAST, date_received NULLS LAST, product NULLS LAST,
                sub_product NULLS LAST, issue NULLS LAST, sub_issue NULLS LAST, resolution NULLS LAST, tags NULLS LAST,
                via NULLS LAST, state NULLS LAST, zip_code NULLS LAST, disputed NULLS LAST, timely_response NULLS LAST,
@@ -228,7 +228,7 @@ valid AS (SELECT *, CAST(landed_at AS DATE) AS day FROM ingested
           WHERE complaint_id IS NOT NULL AND consumer_message IS NOT NULL AND consumer_message <> ''),
 clocks AS (SELECT day, max(landed_at) AS committed_at FROM valid GROUP BY day),
 firsts AS (SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY complaint_id ORDER BY day ASC, {_TIE_BREAK_SQL}) AS rn FROM valid)
+    SELECT *, row_number() OVER (PARTITION BY complaint_id ORDER BY day ASC, {CURATION_ORDER_SQL}) AS rn FROM valid)
   WHERE rn = 1)
 SELECT {_REFINED_COLUMNS_SQL}, clocks.committed_at
 FROM firsts JOIN clocks USING (day)"""
@@ -237,7 +237,7 @@ REBUILD_LAKE_SQL = f"""WITH {_INGEST_CTE},
 valid AS (SELECT * FROM ingested
           WHERE complaint_id IS NOT NULL AND consumer_message IS NOT NULL AND consumer_message <> ''),
 firsts AS (SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY complaint_id ORDER BY {_TIE_BREAK_SQL}) AS rn FROM valid)
+    SELECT *, row_number() OVER (PARTITION BY complaint_id ORDER BY {CURATION_ORDER_SQL}) AS rn FROM valid)
   WHERE rn = 1)
 SELECT {_REFINED_COLUMNS_SQL}, (SELECT max(landed_at) FROM complaint_drops) AS committed_at
 FROM firsts"""

@@ -96,6 +96,17 @@ def _pool(spark: SparkSession, lake_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(lake_dir, "complaint_pool"))
 
 
+def _train_after(spark: SparkSession, lake_dir: str, pool: DataFrame) -> DataFrame:
+    """Append a new run to a copy of the given training log; returns its log row.
+
+    The weights that the given rows name may be overwritten or gone, and their
+    times may lie ahead of the clock, so the row appended last is the newest.
+    """
+    models = fresh_dir(spark, "models")
+    append_table(_runs(spark, lake_dir), log_path(models))
+    return train(spark, pool, models)
+
+
 def train_encoder(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Train and log a new encoder on the pool's training subset; returns the appended log row."""
     return train(spark, _pool(spark, lake_dir), fresh_dir(spark, "models"))
@@ -112,31 +123,17 @@ def weekly_train_and_encode(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def encode_pool(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Encode every pool complaint with the newest encoder of the training log.
-
-    The log is the given ``encoder_runs`` table plus the run this job trains
-    first; the newest entry is that run, since older runs may point at weights
-    that later runs overwrote.
-    """
-    models = fresh_dir(spark, "models")
+    """Encode every pool complaint with the encoder that the training log got last."""
     pool = _pool(spark, lake_dir)
-    train(spark, pool, models)
-    given = spark.read.parquet(table_path(lake_dir, "encoder_runs"))
-    log = given.unionByName(spark.read.parquet(log_path(models)))
     out = table_path(fresh_dir(spark, "encoded"), "complaints_encoded")
-    encode_table(spark, pool, log, out)
+    encode_table(spark, pool, _train_after(spark, lake_dir, pool), out)
     return spark.read.parquet(out).select(*POOL_COLUMNS, "features")
 
 
 def check_logged_encoder(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Load the newest logged encoder, encode five pool complaints (least ids), compare them pairwise.
-
-    The newest logged run is trained here first, so its weights exist.
-    """
-    models = fresh_dir(spark, "models")
+    """Load the encoder that the training log got last, encode five pool complaints (least ids), compare them pairwise."""
     pool = _pool(spark, lake_dir)
-    train(spark, pool, models)
-    model = load_encoder(newest_encoder_path(spark.read.parquet(log_path(models))))
+    model = load_encoder(newest_encoder_path(_train_after(spark, lake_dir, pool)))
     sample = pool.orderBy("complaint_id").limit(5)
     return pairwise_similarity(encode_text(sample, model), "complaint_id", "features")
 

@@ -19,6 +19,7 @@ narratives). A file is parsed by one task, as any multi-line CSV must be.
 from __future__ import annotations
 
 import csv as csv_module
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -157,7 +158,9 @@ def _header_line(spark: SparkSession, path: str) -> str | None:
     return None if first is None else first.lstrip("\ufeff")
 
 
-def read_csv_files_by_layout(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame | None:
+def read_csv_files_by_layout(
+    spark: SparkSession, paths: list[str], columns: list[str], landed_at: Callable[[Column, Column], Column] = lambda path, modified: modified
+) -> DataFrame | None:
     """Read CSV files with Spark's CSV scan, one scan per header layout.
 
     Files are grouped by their header line (only that line of each file is
@@ -165,8 +168,9 @@ def read_csv_files_by_layout(spark: SparkSession, paths: list[str], columns: lis
     scan with an all-text schema in that layout's column order, renamed to
     lower snake case, so columns are bound by name across groups. No file is
     ever held as a single row, so files of any size stream through. Output:
-    ``file_name``, ``landed_at`` (modification time) and ``columns`` as text,
-    NULL where a file lacks a column or a field is empty. None without files.
+    ``file_name``, ``landed_at`` (made from the path and the modification time,
+    by default the latter) and ``columns`` as text, NULL where a file lacks a
+    column or a field is empty. None without files.
     """
     layouts: dict[tuple[str, ...], list[str]] = {}
     # Header lines are small reads; a thread pool overlaps their round trips.
@@ -192,7 +196,7 @@ def read_csv_files_by_layout(spark: SparkSession, paths: list[str], columns: lis
         )
         scan = scan.select(
             F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
+            landed_at(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")).alias("landed_at"),
             *[F.col(f"_c{i}").alias(n) for i, n in enumerate(names)],
         )
         parts.append(
