@@ -8,7 +8,8 @@ from pyspark.ml.feature import IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-REGULARIZATION = 1e-4
+# Without intercepts, so that a few rows of a rare label count as much as those of a common one.
+REGULARIZATION = 1e-3
 
 
 def fit_classifier(rows: DataFrame, vec_col: str, label_col: str, regularization: float = REGULARIZATION, max_iter: int = 100) -> PipelineModel:
@@ -20,7 +21,7 @@ def fit_classifier(rows: DataFrame, vec_col: str, label_col: str, regularization
     ready = unit.transform(labels.transform(rows)).select("_unit", "_label").checkpoint(eager=True)
     model = LogisticRegression(
         featuresCol="_unit", labelCol="_label", predictionCol="_index", probabilityCol="_probability", rawPredictionCol="_raw",
-        family="multinomial", regParam=regularization, maxIter=max_iter,
+        family="multinomial", regParam=regularization, maxIter=max_iter, standardization=False, fitIntercept=False,
     ).fit(ready)
     return PipelineModel([unit, model, IndexToString(inputCol="_index", outputCol="_predicted", labels=labels.labels)])
 
