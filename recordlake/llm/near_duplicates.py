@@ -6,10 +6,12 @@ probing order (densification). Documents that agree on a band of bins meet in a
 bucket. There only a hub is compared with the others, so a bucket gives fewer
 pairs than it has members. The hub is the member that meets most documents
 over all its buckets, since in a family of edited copies that is the text the
-others came from. Buckets whose members are still apart afterwards get new
-hubs, more in every round, until all that could be linked have been compared.
-A bit per bin tells clearly different sets apart before their full shingle sets
-are made; every other pair is confirmed on those.
+others came from.
+
+Few buckets still hold more than one component after that. What is apart from a
+bucket's main component is compared with all other members, block by block
+inside tasks, and only links leave them: so nothing that met in a bucket goes
+unseen, and no pair becomes a row. All links are confirmed on full shingle sets.
 """
 
 from __future__ import annotations
@@ -31,10 +33,10 @@ PERCENT = 75
 # 32 bands of 4 bins: a pair at 0.75 similarity misses every bucket five times in a million.
 BANDS, BINS_PER_BAND = 32, 4
 BINS = BANDS * BINS_PER_BAND
-# At 0.75 similarity 16 of the 128 bits differ on average, and more than 36 in one pair of a million.
+# Pairs of a star that differ in more of the 128 bits wait for the blocks; at 0.75 similarity that is one in a million.
 MOST_DIFFERENT_BITS = 36
-# Every round has so many times the hubs of the one before.
-HUB_GROWTH = 8
+# Most rows on either side of a block of comparisons, about.
+BLOCK_ROWS = 256
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _PROBE = np.array([_RANDOM.permutation(BINS) for _ in range(BINS)])
@@ -61,6 +63,17 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return values.reshape(rows, BINS)
 
 
+def band_keys(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(bucket of every band, one bit per bin) of rows of ascending hashes."""
+    weighted = signatures(hashes, offsets) * _WEIGHT
+    keys = mix(weighted.reshape(-1, BANDS, BINS_PER_BAND).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    return keys, np.packbits(weighted >> np.uint64(63) != 0, axis=1).view(np.int64)
+
+
+def _key_lists(keys: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS), pa.int32()), pa.array(keys.ravel()))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end, hashes, offsets in shingle_sets(batch.column(1), WIDTH):
@@ -71,11 +84,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for digest, salt in zip(digests, (1, 2)):
                     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(salt)), dtype=np.uint64)])
                     digest[:] = sums[offsets[1:]] - sums[offsets[:-1]]
-            weighted = signatures(hashes, offsets) * _WEIGHT
-            keys = mix(weighted.reshape(-1, BANDS, BINS_PER_BAND).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-            bands = pa.ListArray.from_arrays(pa.array(np.arange(0, (end - first + 1) * BANDS, BANDS), pa.int32()), pa.array(keys.ravel()))
-            bits = np.packbits(weighted >> np.uint64(63) != 0, axis=1).view(np.int64)
-            columns = [batch.column(0).slice(first, end - first), pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digests), *(pa.array(np.ascontiguousarray(b)) for b in bits.T), bands]
+            keys, bits = band_keys(hashes, offsets)
+            columns = [batch.column(0).slice(first, end - first), pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digests), *(pa.array(np.ascontiguousarray(b)) for b in bits.T), _key_lists(keys)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "d1", "d2", "bits1", "bits2", "bands"])
 
 
@@ -83,46 +93,85 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end, hashes, offsets in shingle_sets(batch.column(1), WIDTH):
             sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), sets], ["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), sets, _key_lists(band_keys(hashes, offsets)[0])], ["node", "shingles", "bands"])
+
 
+def _sets_of(nodes: DataFrame, text: DataFrame) -> DataFrame:
+    """(node, shingles, bands) of the documents in ``nodes``."""
+    # Written, so that Spark knows how few documents are asked for and leaves all other texts where they are.
+    asked = written(nodes.distinct(), "asked")
+    return written(text.join(asked, F.col("doc_id") == F.col("node"), "left_semi").select("doc_id", "text").mapInArrow(_sets, "node long, shingles array<long>, bands array<long>"), "sets")
 
-def _hubs(held: DataFrame, most: int) -> DataFrame:
-    """(bucket, hubs) of the buckets whose members are in more than one component, with up to ``most`` hubs each.
 
-    Hubs come from a bucket's smallest components, so that what a large family
-    left over is tried against the family and not the other way round.
-    """
-    slot = F.pmod(F.xxhash64("node"), F.lit(most)).alias("slot")
-    top = F.max(F.struct("meets", (-F.col("node")).alias("least"), "n", "bits1", "bits2")).alias("top")
-    parts = held.groupBy("bucket", slot, "component").agg(F.count("*").alias("size"), top)
-    slots = parts.groupBy("bucket", "slot").agg(F.max(F.struct((-F.col("size")).alias("small"), "top", "component")).alias("h"), F.min("component").alias("low"), F.max("component").alias("high"))
-    hub = F.struct((-F.col("h.top.least")).alias("node"), F.col("h.component").alias("component"), "h.top.n", "h.top.bits1", "h.top.bits2")
-    hubs = slots.groupBy("bucket").agg(F.collect_list(hub).alias("hubs"), F.min("low").alias("low"), F.max("high").alias("high"))
-    return hubs.where("low < high").select("bucket", "hubs")
-
-
-def _stars(held: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each bucket's hubs and its members in other components, where set sizes and bits allow a link."""
-    met = held.join(hubs, "bucket").select("node", "component", "n", "bits1", "bits2", F.explode("hubs").alias("hub")).where("component != hub.component")
+def _stars(held: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each bucket's hub and its other members, where set sizes and bits suggest a link."""
+    hubs = held.groupBy("bucket").agg(F.max(F.struct("meets", (-F.col("node")).alias("least"), "n", "bits1", "bits2")).alias("hub"))
+    met = held.join(hubs, "bucket").withColumn("centre", -F.col("hub.least")).where("node != centre")
     near = met.where(100 * F.least("n", "hub.n") >= PERCENT * F.greatest("n", "hub.n"))
     different = sum(F.bit_count(F.col(bits).bitwiseXOR(F.col(f"hub.{bits}"))) for bits in ("bits1", "bits2"))
-    node, hub = F.struct("node", "component"), F.struct("hub.node", "hub.component")
-    return near.where(different <= MOST_DIFFERENT_BITS).select(F.least(node, hub).alias("a"), F.greatest(node, hub).alias("b")).distinct()
+    return near.where(different <= MOST_DIFFERENT_BITS).select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, text: DataFrame) -> DataFrame:
-    """The components (a, b) of the pairs whose full shingle sets are similar enough."""
-    # Written, so that Spark knows how few documents are asked for and leaves all other texts where they are.
-    asked = written(pairs.select(F.explode(F.array("a.node", "b.node")).alias("node")).distinct(), "asked")
-    sets = written(text.join(asked, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_sets, "node long, shingles array<long>"), "sets")
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), text)
     size_a, size_b = F.size("shingles_a").cast("long"), F.size("shingles_b").cast("long")
     both = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-    pairs = pairs.select(F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b"), F.col("a.component").alias("a"), F.col("b.component").alias("b"))
-    with_a = pairs.join(sets.select(F.col("node").alias("node_a"), F.col("shingles").alias("shingles_a")), "node_a")
-    joined = with_a.join(sets.select(F.col("node").alias("node_b"), F.col("shingles").alias("shingles_b")), "node_b")
+    with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("shingles_a")), "a")
+    joined = with_a.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("shingles_b")), "b")
     return joined.where(100 * both >= PERCENT * (size_a + size_b - both)).select("a", "b")
 
 
+def _blocks(held: DataFrame) -> DataFrame:
+    """(bucket, slot, side, node, component, apart, asks) of all buckets in which components are apart.
+
+    The members outside a bucket's main component ask all others. Both are
+    dealt to slots, and every pair of slots is a block with its own copy of their rows.
+    """
+    parts = held.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    buckets = parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("parts")).where("parts > 1")
+    slots = lambda rows: F.ceil(rows / BLOCK_ROWS).cast("int")
+    rows = held.select("bucket", "node", "component").join(buckets, "bucket").withColumns({"apart": F.col("component") != F.col("main.component"), "slots": slots(F.col("size")), "sides": slots(F.col("size") - F.col("main.size"))})
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asked = rows.withColumn("slot", own("slots")).withColumn("side", every("sides")).withColumn("asks", F.lit(False))
+    asking = rows.where("apart").withColumn("side", own("sides")).withColumn("slot", every("slots")).withColumn("asks", F.lit(True))
+    return asked.unionByName(asking).select("bucket", "slot", "side", "node", "component", "apart", "asks")
+
+
+def _linked(table: pa.Table) -> pa.Table:
+    """The links between components (a, b) in one block."""
+    asks = table["asks"].to_numpy()
+    node, component, apart = (table[c].to_numpy() for c in ("node", "component", "apart"))
+    bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    shingles = table["shingles"].combine_chunks()
+    offsets = np.concatenate([[0], np.cumsum(shingles.value_lengths().to_numpy())])
+    hashes = shingles.flatten().to_numpy().view(np.uint64)
+    size = np.diff(offsets)
+    band = int((bands[0] == table["bucket"][0].as_py()).argmax())
+    members, found = np.flatnonzero(~asks), set()
+    for i in np.flatnonzero(asks).tolist():
+        own = hashes[offsets[i] : offsets[i + 1]]
+        # Members outside the main component ask too, so one of the two is enough, in the first bucket that they share.
+        other = members[(component[members] != component[i]) & (~apart[members] | (node[members] > node[i]))]
+        other = other[100 * np.minimum(size[other], size[i]) >= PERCENT * np.maximum(size[other], size[i])]
+        other = other[(bands[other] == bands[i]).argmax(axis=1) == band]
+        for j in other.tolist():
+            pair = (int(component[i]), int(component[j]))
+            if pair not in found:
+                theirs = hashes[offsets[j] : offsets[j + 1]]
+                both = int((own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs).sum())
+                if 100 * both >= PERCENT * (len(own) + len(theirs) - both):
+                    found.add(pair)
+    return pa.table([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
+def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with the component of their ``node``: itself where it has no links."""
+    found = connected_components(links)
+    return rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): the near-duplicate group of every document.
 
@@ -142,24 +191,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = spread.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     held = written(spread.join(met, "bucket"), "buckets")
     meets = held.groupBy("node").agg(F.sum("size").alias("meets"))
-    held = held.drop("size").withColumn("component", F.col("node")).join(meets, "node")
-
-    links, most = None, 1
-    while True:
-        hubs = written(_hubs(held, most), "hubs")
-        if not hubs.limit(1).count():
-            break
-        pairs = written(_stars(held, hubs), "pairs")
-        found = written(_confirmed(pairs, text), "links")
-        links = found if links is None else links.union(found)
-        # A hub has met all others of its bucket, and leaves it.
-        rest = held.join(hubs, "bucket").where(~F.array_contains(F.col("hubs.node"), F.col("node"))).drop("hubs")
-        joined = connected_components(found).select(F.col("node").alias("component"), F.col("component").alias("now"))
-        held = written(rest.join(joined, "component", "left").withColumn("component", F.coalesce("now", "component")).drop("now"), "buckets")
-        most *= HUB_GROWTH
-    grouped = classes.select("d1", "d2", "node", F.col("node").alias("component"))
-    if links is not None:
-        grouped = grouped.drop("component").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    stars = written(_confirmed(written(_stars(held.drop("size").join(meets, "node")), "pairs"), text), "stars")
+    blocks = written(_blocks(_with_components(held.select("bucket", "node"), stars)), "blocks")
+    compared = blocks.join(_sets_of(blocks.select("node"), text), "node").groupBy("bucket", "slot", "side")
+    links = stars.union(written(compared.applyInArrow(_linked, "a long, b long"), "links"))
+    grouped = _with_components(classes, links)
     joined = sketched.join(grouped.drop("node"), ["d1", "d2"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
