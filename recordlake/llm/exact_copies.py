@@ -51,23 +51,23 @@ class TextTrie:
     """A compressed radix trie from byte strings to values, with its largest subtrees on disk when it is full.
 
     ``merge(old, new)`` joins the values of equal strings. A spilled subtree
-    is a temporary file of its strings; it is read again, as a trie of its
-    own, when the items are asked for.
+    is a temporary file of its strings, known by the prefix that they share; it
+    is read again, as a trie of its own, when the items are asked for.
     """
 
     def __init__(self, merge: Callable[[list, list], list], limit: int = TRIE_BYTES):
         self.merge, self.limit = merge, limit
         self.root = _Node(b"")
         self.size = 0
-        self.held: dict[int, int] = {}
-        self.spilled: dict[int, object] = {}
+        self.spilled: dict[bytes, object] = {}
+        self.prefix_lengths: list[int] = []
 
     def insert(self, text: bytes, value: list) -> list | None:
         """Add a string; returns its value if it was there already, for the caller to see."""
-        first = text[0] if text else -1
-        if first in self.spilled:
-            pickle.dump((text[1:], value), self.spilled[first])
-            return None
+        for n in self.prefix_lengths:
+            if text[:n] in self.spilled:
+                pickle.dump((text[n:], value), self.spilled[text[:n]])
+                return None
         node, at = self.root, 0
         while at < len(text):
             child = node.children.get(text[at])
@@ -85,19 +85,28 @@ class TextTrie:
                 node.value = self.merge(node.value, value)
                 return node.value
             node.value = value
-        self.held[first] = self.held.get(first, 0) + len(text) + 200
         self.size += len(text) + 200
-        if self.size > self.limit and len(self.held) > 1:
-            self._spill(max(self.held, key=self.held.get))
+        if self.size > self.limit:
+            self._spill()
         return None
 
-    def _spill(self, first: int) -> None:
-        if first < 0:
-            return
-        file = self.spilled[first] = tempfile.TemporaryFile()
-        for text, value in self._walk(self.root.children.pop(first), b""):
-            pickle.dump((text[1:], value), file)
-        self.size -= self.held.pop(first)
+    def _spill(self) -> None:
+        """Move the largest subtrees below the first fork to disk until half of the limit is free."""
+        node, before = self.root, b""
+        while len(node.children) == 1 and node.value is None:
+            [node] = node.children.values()
+            before += node.label
+        sizes = {first: sum(len(text) + 200 for text, _ in self._walk(child, before)) for first, child in node.children.items()}
+        for first in sorted(sizes, key=sizes.get, reverse=True):
+            if self.size <= self.limit // 2:
+                break
+            prefix = before + bytes([first])
+            file = self.spilled[prefix] = tempfile.TemporaryFile()
+            for text, value in self._walk(node.children.pop(first), before):
+                pickle.dump((text[len(prefix) :], value), file)
+            self.size -= sizes[first]
+        # Longest first: what was spilled earlier lies below what is spilled now.
+        self.prefix_lengths = sorted({len(p) for p in self.spilled}, reverse=True)
 
     @staticmethod
     def _walk(node: _Node, before: bytes) -> Iterator[tuple[bytes, list]]:
@@ -113,7 +122,7 @@ class TextTrie:
         """Every string once with its value; the trie can't be used after."""
         yield from self._walk(self.root, b"")
         self.root = _Node(b"")
-        for first, file in self.spilled.items():
+        for prefix, file in self.spilled.items():
             part = TextTrie(self.merge, self.limit)
             file.seek(0)
             while True:
@@ -122,7 +131,7 @@ class TextTrie:
                 except EOFError:
                     break
             file.close()
-            yield from ((bytes([first]) + text, value) for text, value in part.items())
+            yield from ((prefix + text, value) for text, value in part.items())
 
 
 _FOLDED = pa.schema([("doc_id", pa.int64()), ("entry", pa.int64()), ("text_sha256", pa.string()), ("text", pa.binary()), ("best", pa.int64()), ("n", pa.int64())])

@@ -152,8 +152,12 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> ByteNetwork:
     """Learn from ``text`` and ``lang``, from at most ``per_language`` texts of each language chosen by a hash of ``doc_id``."""
     known = labelled.where("lang is not null and text is not null and doc_id is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("lang", "doc_id").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
+    draw = F.xxhash64("doc_id")
+    order = Window.partitionBy("lang").orderBy(draw, "doc_id")
+    # Of a large language only the lowest hashes, twice as many as needed, are ranked.
+    share = known.groupBy(F.col("lang").alias("_lang")).agg((2.0 * per_language / F.count("*")).alias("_share"))
+    low = known.select("lang", "doc_id").join(share, F.col("lang") == F.col("_lang")).where(draw / 2.0**64 + 0.5 <= F.col("_share"))
+    chosen = low.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
     texts = known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select("lang", "text")
     sample = texts.mapInArrow(_training_windows, "lang string, window binary").toPandas().sort_values(["lang", "window"])
     if not len(sample):

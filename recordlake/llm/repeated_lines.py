@@ -24,19 +24,20 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     least ``min_docs`` documents stays, with all its repeats, only in the
     document of the smallest id holding it. A null or empty text is one empty
     line. Rows without an id keep all their lines; rows that repeat an id are
-    one document. Of the other columns those in ``keep`` come along, after these four.
+    one document, of which each keeps its own other lines. Of the other columns those in ``keep`` come along, after these four.
     """
     rest = F.struct(*keep) if keep else F.lit(None)
-    docs = docs.select("doc_id", "text", rest.alias("_rest"))
+    # Tells rows that repeat an id apart.
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("_text"), rest.alias("_rest"))
     key = ascii_lower(F.btrim(F.col("line"), F.lit(ASCII_SPACE)))
     first, second = text_key(F.col("key"))
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "line")).select("doc_id", "at", key.alias("key"))
-    hashed = written(lines.where(F.char_length("key") >= min_chars).select("doc_id", "at", first.alias("h1"), second.alias("h2")), "lines")
+    lines = docs.where("doc_id is not null").select("doc_id", "_text", F.posexplode(_lines(F.col("text"))).alias("at", "line")).select("doc_id", "_text", "at", key.alias("key"))
+    hashed = written(lines.where(F.char_length("key") >= min_chars).select("doc_id", "_text", "at", first.alias("h1"), second.alias("h2")), "lines")
     repeated = hashed.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n_docs"), F.min("doc_id").alias("holder")).where(F.col("n_docs") >= min_docs)
     # Written, so that the join deals both sides anew and Spark can split the rows of a very common line.
     dropped = hashed.join(written(repeated, "repeated"), ["h1", "h2"]).where(F.col("doc_id") > F.col("holder"))
-    places = dropped.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("at").alias("_dropped"))
-    joined = docs.join(places, F.col("doc_id") == F.col("_doc"), "left").withColumn("_lines", _lines(F.col("text")))
+    places = dropped.groupBy(F.col("doc_id").alias("_doc"), F.col("_text").alias("_of")).agg(F.collect_set("at").alias("_dropped"))
+    joined = docs.join(places, (F.col("doc_id") == F.col("_doc")) & (F.col("_text") == F.col("_of")), "left").withColumn("_lines", _lines(F.col("text")))
     stays = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
     kept = F.array_join(F.transform(stays, lambda i: F.get("_lines", i)), "\n")
     return joined.select(

@@ -135,8 +135,7 @@ class PieceModel:
         # The second best uses a piece that the best doesn't.
         second = np.full(n, _NONE)
         for k in range(1, reach + 1):
-            for start in range(size - k + 1):
-                np.maximum(second, forward[start] + score[k][:, start] + backward[start + k], out=second)
+            np.maximum(second, (forward[: size - k + 1] + score[k][:, : size - k + 1].T + backward[k:]).max(axis=0), out=second)
         return ids[ids != -1], counts, forward[size], np.where(second > _NONE / 2, forward[size] - second, np.inf)
 
     def _learn(self, units: list[bytes]) -> None:
@@ -182,16 +181,22 @@ class PieceModel:
                     into[end].append((start, ids, score))
                     forward[end] = max(forward[end], forward[start] + score)
         out: list[tuple[float, np.ndarray]] = []
-        heap, order = [(-forward[-1], 0, len(text), 0.0, ())], 1
+        # Every entry can be completed at its exact score, so no more than those still wanted are kept.
+        heap, order = [(-forward[-1], 0, len(text), 0.0, None)], 1
         while heap and len(out) < n:
             _, _, end, behind, path = heapq.heappop(heap)
             if not end:
-                out.append((behind, np.array(path, np.uint32)))
+                ids = []
+                while path:
+                    ids += path[0]
+                    path = path[1]
+                out.append((behind, np.array(ids, np.uint32)))
                 continue
             for start, ids, score in into[end]:
                 if forward[start] > _NONE / 2:
-                    heapq.heappush(heap, (-(forward[start] + score + behind), order, start, score + behind, (*ids, *path)))
+                    heap.append((-(forward[start] + score + behind), order, start, score + behind, (ids, path)))
                     order += 1
+            heap = heapq.nsmallest(n - len(out), heap)
         # Among equally good ones, the one in the text's best segmentation comes first.
         entry = self.known[unit]
         best = self.pool[self.start[entry] : self.start[entry] + self.length[entry]].copy()

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+import recordlake.llm.near_duplicates as near_duplicates_module
 from recordlake.llm.exact_copies import TextTrie, corpus_exact_copies, exact_copies
 from recordlake.llm.near_duplicates import corpus_near_duplicates, near_duplicates
 from recordlake.llm.repeated_lines import corpus_repeated_lines, drop_repeated_lines
@@ -61,6 +62,17 @@ def test_near_duplicate_chain_is_one_group(spark):
     assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
 
 
+def test_copies_that_resemble_each_other_but_no_hub_are_linked(spark, monkeypatch):
+    # A family around one text, and pairs further from it than from each other, compared in blocks of a few rows.
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_ROWS", 4)
+    base = [f"w{i}" for i in range(200)]
+    edited = lambda i, n: base[:-n] + [f"e{i}x{k}" for k in range(n)]
+    rows = [(i, " ".join(edited(i, 8))) for i in range(40)] + [(100 + i, " ".join([*edited(i // 2, 60), f"last{i}"])) for i in range(20)]
+    want = _groups({d: _shingles(t) for d, t in rows})
+    assert len(set(want.values())) == 11
+    assert {r.doc_id: r.component_id for r in near_duplicates(documents(spark, rows)).collect()} == want
+
+
 def test_near_duplicates_of_odd_rows(spark):
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(documents(spark, [*ODD, (None, "one two")])).collect()}
     n = len(_shingles(LONG))
@@ -88,13 +100,15 @@ def test_exact_copies_of_odd_rows(spark):
     assert exact_copies(documents(spark, [])).count() == 0
 
 
-def test_trie_spills_and_keeps_everything():
+@pytest.mark.parametrize("start", [b"", b"the same beginning of every text "])
+def test_trie_spills_and_keeps_everything(start):
     trie = TextTrie(lambda a, b: a + b, limit=3000)
-    texts = [f"{'abc'[i % 3]}{'x' * (i % 7)}{i % 50}".encode() for i in range(400)] + [b"", b"", b"a" * 5000]
+    texts = [start + f"{'abc'[i % 3]}{'x' * (i % 7)}{i % 50}".encode() for i in range(400)] + [start, b"", b"", start + b"a" * 5000]
     want = defaultdict(list)
     for i, text in enumerate(texts):
         trie.insert(text, [i])
         want[text].append(i)
+        assert trie.size <= 3000 + len(text) + 200
     assert trie.spilled
     got = list(trie.items())
     assert len(got) == len(want) and {t: sorted(v) for t, v in got} == want
@@ -127,3 +141,8 @@ def test_repeated_lines_of_odd_rows(spark):
     got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in drop_repeated_lines(documents(spark, rows)).collect()}
     assert got == {1: (rows[0][1], 3, 0), 2: ("own", 2, 1), 3: ("", 1, 0), 4: ("", 1, 1), None: ("same line here", 1, 0), 5: (rows[5][1], 2, 0), 6: ("åland is an island", 2, 1)}
     assert drop_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_rows_that_repeat_an_id_keep_their_own_lines(spark):
+    rows = [(1, "a line in both documents"), (7, "a line in both documents\nonly in the first row"), (7, "only in the second row\na line in both documents")]
+    assert sorted((r.doc_id, r.text) for r in drop_repeated_lines(documents(spark, rows)).collect()) == [rows[0], (7, "only in the first row"), (7, "only in the second row")]

@@ -160,6 +160,16 @@ def test_pipeline_keeps_one_row_of_each_group_whatever_its_id(spark):
     assert Counter((r.doc_id, r.text) for r in got) == Counter([(None, one), (None, two), (7, three), (7, four), (8, LONG + "end"), (None, "...")])
 
 
+def test_pipeline_stages_keep_columns_of_any_name_and_take_empty_tables(spark):
+    named = documents(spark, ODD).selectExpr("*", "5 as n_dropped", "'kept' as score", "6 as _key", "7 as component_id", "8 as lang_pred", "9 as _rest")
+    for docs in (named, named.limit(0)):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, "").checkpoint()
+            assert docs.columns == named.columns
+            assert {(r.n_dropped, r.score, r._key, r.component_id, r.lang_pred, r._rest) for r in docs.collect()} <= {(5, "kept", 6, 7, 8, 9)}
+        assert (corpus_pipeline.packed(spark, docs, "").count() > 0) == (docs.count() > 0)
+
+
 def test_pipeline_names_missing_languages(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null")
     given = {r.doc_id: r.lang for r in docs.select("doc_id", "lang").collect()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -125,6 +126,16 @@ def test_n_best_equals_all_segmentations(text, n):
     assert {model.decode(ids).decode() for _, ids in best} == {text}
 
 
+def test_long_unbroken_text_takes_little_memory():
+    model = piece_model(default_model_path())
+    text = "-" * 8_000
+    tracemalloc.start()
+    best = next(iter(model.segment(pa.array([text]), 4)))[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6 and len(best) == 4 and {model.decode(ids).decode() for _, ids in best} == {text}
+
+
 def test_segmentations_decode_to_the_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     want = {r.doc_id: zlib.crc32((r.text or "").encode()) for r in docs.collect()}
