@@ -53,6 +53,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | None = None, end_id: int
                 crc = [zlib.crc32(ids[a:b].data) for a, b in zip(at.tolist(), (at + length).tolist())]
                 own = batch.column(0).take(pa.array(row + doc))
                 yield pa.RecordBatch.from_arrays([own, *(pa.array(x, pa.int64()) for x in (piece, start, length, crc))], ["doc_id", "piece", "start", "length", "ids_crc32"])
+        # The worker lives on after this task, maybe for other work.
+        tokenizer.forget()
 
     made = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, piece long, start long, length long, ids_crc32 long")
     return made.withColumn("piece", F.col("piece").cast("int"))

@@ -49,9 +49,10 @@ class WordTokenizer:
         ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.ends_word[ends] = True
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Let go of all words met so far, which take the most memory."""
         self.known: dict[str, int] = {}
         self.start = np.zeros(1 << 16, np.int64)
         self.length = np.zeros(1 << 16, np.int64)
@@ -104,7 +105,7 @@ class WordTokenizer:
             words = pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
             distinct = list(map(self._key, words.dictionary.to_pylist()))
             if len(self.known) > WORDS_KEPT:
-                self._forget()
+                self.forget()
             self._learn([w for w in dict.fromkeys(distinct) if w not in self.known])
             entry = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
             length = self.length[entry]
