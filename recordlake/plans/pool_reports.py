@@ -27,7 +27,7 @@ from recordlake.operators.profile import (
     sample_rows,
     singleton_rate,
 )
-from recordlake.operators.records import top_values
+from recordlake.operators.records import recent_per_group, top_values
 from recordlake.plans.complaints import POOL_COLUMNS
 from recordlake.plans.complaints import training_subset as select_training_rows
 from recordlake.sources.tables import table_path
@@ -299,3 +299,33 @@ SELECT complaint_id, customer_name, consumer_message, date_received, product, su
        tags_split, text_cleaned, committed_at
 FROM complaint_pool WHERE tags_trusted_labels AND tags_split = 'train'
 """
+
+
+def product_keywords(spark: SparkSession, lake_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` words that most set each product's complaints apart, by chi-square.
+
+    A complaint counts once for each of its words. Only words more common in
+    the product than overall are ranked. Counting is a partial aggregate per
+    product and word; no task holds the words of a product.
+    """
+    rows = spark.read.parquet(table_path(lake_dir, "complaint_pool")).where("product is not null").select("product", F.array_distinct(F.split("text_cleaned", " +")).alias("words"))
+    products = rows.groupBy("product").agg(F.count("*").alias("p"))
+    n = products.agg(F.sum("p")).first()[0] or 0
+    both = rows.select("product", F.explode("words").alias("word")).where("word <> ''").groupBy("product", "word").agg(F.count("*").alias("a"))
+    overall = both.groupBy("word").agg(F.sum("a").alias("w"))
+    counts = both.join(overall, "word").join(products, "product").where(F.col("a") * n > F.col("p") * F.col("w"))
+    a, p, w = (F.col(c).cast("double") for c in "apw")
+    scored = counts.withColumn("chi2", n * (a * n - p * w) * (a * n - p * w) / (p * w * (n - p) * (n - w)))
+    ranked = recent_per_group(scored, "product", [F.round("chi2", 6).desc(), F.col("word")], k)
+    return ranked.select("product", "rank", "word", F.col("a").alias("complaints"), "chi2")
+
+
+PRODUCT_KEYWORDS_SQL = """
+WITH rows AS (SELECT product, list_distinct(regexp_extract_all(text_cleaned, '[^ ]+')) AS words FROM complaint_pool WHERE product IS NOT NULL),
+both AS (SELECT product, word, count(*) AS a FROM (SELECT product, unnest(words) AS word FROM rows) GROUP BY ALL),
+counts AS (SELECT *, (SELECT count(*) FROM rows)::DOUBLE AS n, (SELECT count(*) FROM rows r WHERE r.product = both.product)::DOUBLE AS p,
+                  (sum(a) OVER (PARTITION BY word))::DOUBLE AS w FROM both),
+scored AS (SELECT *, n * (a * n - p * w) * (a * n - p * w) / (p * w * (n - p) * (n - w)) AS chi2 FROM counts WHERE a / p > w / n)
+SELECT product, rank::INT AS rank, word, a AS complaints, chi2
+FROM (SELECT *, row_number() OVER (PARTITION BY product ORDER BY round(chi2, 6) DESC, word) AS rank FROM scored) WHERE rank <= 20
+"""

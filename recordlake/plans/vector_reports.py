@@ -4,7 +4,7 @@ The similarity working set is bounded on purpose: the 299 most recently
 received encoded complaints of each product. Exact all-pairs work (pairwise
 scores, neighbours, propagation) runs on that set; ``nearest_neighbors_pool``
 is the exact search over the whole table and ``approx_nearest_neighbors`` the
-LSH search that scales with it.
+search through coarse cells that scales with it.
 
 Each report takes ``(spark, lake_dir)`` and reads ``complaint_pool.parquet``
 and ``complaint_vectors.parquet`` under that folder.
@@ -106,7 +106,7 @@ def nearest_neighbors_pool(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def approx_nearest_neighbors(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """About five similar other complaints of every encoded complaint, by LSH, with exact scores."""
+    """About five similar other complaints of every encoded complaint, from the coarse cells nearest to it, with exact scores."""
     return approx_search(vectors(spark, lake_dir), "complaint_id", "features", NEIGHBORS)
 
 

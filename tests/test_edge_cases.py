@@ -227,7 +227,7 @@ def test_approx_neighbors_of_zero_vectors_are_least_other_ids(spark):
     rows += [("a00", [0.0] * 6), ("v05x", [0.0] * 6)]
     df = spark.createDataFrame(rows, "id string, v array<double>")
     got = {}
-    for r in approx_nearest_neighbors(df, "id", "v", k=3, tables=4, bits=2).collect():
+    for r in approx_nearest_neighbors(df, "id", "v", k=3, cell_rows=8, probes=2).collect():
         got.setdefault(r.complaint_id, []).append((r.rank, r.neighbor_id, r.score))
     assert sorted(got["a00"]) == [(1, "v00", 0.0), (2, "v01", 0.0), (3, "v02", 0.0)]
     assert sorted(got["v05x"]) == [(1, "a00", 0.0), (2, "v00", 0.0), (3, "v01", 0.0)]

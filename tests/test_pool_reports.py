@@ -24,6 +24,7 @@ WITH_SQL = [
     ("date_received_histogram", True),
     ("preview_pool", True),
     ("training_subset", False),
+    ("product_keywords", False),
 ]
 
 

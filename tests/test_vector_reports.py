@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pytest
 
+from recordlake.operators.similarity import approx_nearest_neighbors
 from recordlake.plans import vector_reports as V
 from tests.compare import assert_same, duck
 
@@ -60,31 +63,32 @@ def test_normalized_vectors_are_unit_or_zero(spark, data_root):
         assert abs(n - 1.0) < 1e-9 or n == 0.0
 
 
-def test_approx_recall(spark, data_root):
-    sf_dir = f"{data_root}/sf0.1"
-    exact = {}
-    for r in V.nearest_neighbors_pool(spark, sf_dir).collect():
-        exact.setdefault(r.complaint_id, []).append((r.rank, r.neighbor_id, r.score))
-    approx = {}
-    for r in V.approx_nearest_neighbors(spark, sf_dir).collect():
-        approx.setdefault(r.complaint_id, []).append((r.rank, r.neighbor_id, r.score))
+@pytest.mark.parametrize("folder, cell_rows", [("sf0.01", 20), ("sf0.1", 20), ("sf0.1", 500)])
+def test_approx_recall(spark, data_root, folder, cell_rows):
+    sf_dir = f"{data_root}/{folder}"
+    neighbours = lambda df: {q: [(r.neighbor_id, r.score) for r in rows] for q, rows in itertools.groupby(df.orderBy("complaint_id", "rank").collect(), lambda r: r.complaint_id)}
+    exact = neighbours(V.nearest_neighbors_pool(spark, sf_dir))
+    approx = neighbours(approx_nearest_neighbors(V.vectors(spark, sf_dir), "complaint_id", "features", cell_rows=cell_rows))
     vecs = {r.complaint_id: _unit(r.features) for r in V.vectors(spark, sf_dir).collect()}
     recalls = []
     for q, want in exact.items():
-        if not np.any(vecs[q]):
-            continue
         got = approx.get(q, [])
-        for _, n, s in got:
-            assert n != q
-            assert abs(float(vecs[q] @ vecs[n]) - s) < 1e-9
-        scores = [s for _, _, s in sorted(got)]
-        assert scores == sorted(scores, reverse=True)
-        fifth = min(s for _, _, s in want)
-        found = sum(1 for _, n, s in want if n in {g[1] for g in got} or (abs(s - fifth) < 1e-12 and any(abs(g[2] - fifth) < 1e-12 for g in got)))
-        recalls.append(found / len(want))
+        assert all(n != q and abs(float(vecs[q] @ vecs[n]) - s) < 1e-9 for n, s in got)
+        assert [s for _, s in got] == sorted((s for _, s in got), reverse=True)
+        if np.any(vecs[q]):
+            ids, fifth = {n for n, _ in got}, want[-1][1]
+            recalls.append(np.mean([n in ids or abs(s - fifth) < 1e-12 and any(abs(g - fifth) < 1e-12 for _, g in got) for n, s in want]))
     assert np.mean(recalls) >= 0.9, np.mean(recalls)
 
 
+def test_thousands_of_equal_vectors_are_searched_through_a_saved_index(spark, scratch):
+    rows = spark.range(6000).selectExpr("lpad(id, 5, '0') as id", "if(id < 5000, array(1.0, 2.0), array(1.0 + id, 1.0 - id % 7)) as vec")
+    for _ in range(2):
+        found = approx_nearest_neighbors(rows, "id", "vec", index_path=f"{scratch}/cells").where("complaint_id < '05000'")
+        assert found.where("complaint_id > '00004'").select("neighbor_id").distinct().count() == 5
+        assert [r.neighbor_id for r in found.where("complaint_id = '00002'").orderBy("rank").collect()] == ["00000", "00001", "00003", "00004", "00005"]
+
+
 def test_propagation_matches_brute_force(spark, sf001):
     ws = V.working_set(spark, sf001).collect()
     trusted = [r for r in ws if r.tags_trusted_labels is True]
