@@ -322,9 +322,9 @@ def product_keywords(spark: SparkSession, lake_dir: str, k: int = 20) -> DataFra
 
 PRODUCT_KEYWORDS_SQL = """
 WITH rows AS (SELECT product, list_distinct(regexp_extract_all(text_cleaned, '[^ ]+')) AS words FROM complaint_pool WHERE product IS NOT NULL),
-both AS (SELECT product, word, count(*) AS a FROM (SELECT product, unnest(words) AS word FROM rows) GROUP BY ALL),
-counts AS (SELECT *, (SELECT count(*) FROM rows)::DOUBLE AS n, (SELECT count(*) FROM rows r WHERE r.product = both.product)::DOUBLE AS p,
-                  (sum(a) OVER (PARTITION BY word))::DOUBLE AS w FROM both),
+held AS (SELECT product, word, count(*) AS a FROM (SELECT product, unnest(words) AS word FROM rows) GROUP BY ALL),
+counts AS (SELECT *, (SELECT count(*) FROM rows)::DOUBLE AS n, (SELECT count(*) FROM rows r WHERE r.product = held.product)::DOUBLE AS p,
+                  (sum(a) OVER (PARTITION BY word))::DOUBLE AS w FROM held),
 scored AS (SELECT *, n * (a * n - p * w) * (a * n - p * w) / (p * w * (n - p) * (n - w)) AS chi2 FROM counts WHERE a / p > w / n)
 SELECT product, rank::INT AS rank, word, a AS complaints, chi2
 FROM (SELECT *, row_number() OVER (PARTITION BY product ORDER BY round(chi2, 6) DESC, word) AS rank FROM scored) WHERE rank <= 20
