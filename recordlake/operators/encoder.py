@@ -114,8 +114,8 @@ def training_record(
 
     Statistics are ``column_stats`` of the received date (as midnight UTC)
     and of ``committed_at``. ``records`` holds (complaint_id, committed_at) of
-    every row, ordered by complaint_id. It is one value, so very large training
-    sets are better followed through the lineage table.
+    every row, ordered by complaint_id. It is one value of about 40 bytes a row,
+    which Spark holds up to some 50 million rows; the lineage table has no such limit.
     """
     records = F.sort_array(F.collect_list(F.struct("complaint_id", "committed_at")))
     return rows.agg(
