@@ -53,12 +53,15 @@ def redact(col: Column | str, patterns: list[tuple[str, str]] | None = None, rep
     return out
 
 
+def lower_letters(col: Column | str) -> Column:
+    """Lower case, letter by letter: the two letters that ``lower`` maps by context or to two characters are mapped one by one."""
+    return F.lower(F.translate(as_col(col), "\u03a3\u0130", "\u03c3i"))
+
+
 def clean_text(col: Column | str) -> Column:
     """Lower-case, turn each run of non-letters/non-digits into one space, trim.
 
     Accents stay: 'Été  Straße_x' gives 'été straße x'; '!!!' gives ''.
     Cleaning is idempotent.
     """
-    # The two letters that lower() maps by context or to two characters are mapped one by one.
-    single = F.translate(as_col(col), "\u03a3\u0130", "\u03c3i")
-    return F.trim(F.regexp_replace(F.lower(single), NON_WORD_RUN, " "))
+    return F.trim(F.regexp_replace(lower_letters(col), NON_WORD_RUN, " "))

@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import RegexTokenizer, StopWordsRemover, Word2Vec
+from pyspark.ml.feature import RegexTokenizer, SQLTransformer, StopWordsRemover, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from recordlake.functions import column_stats, date_to_timestamp
 
 FEATURES = 128
+# Each content token, followed by the pair that it forms with the next one.
+WITH_PAIRS = """SELECT *, flatten(transform(content_tokens, (word, i) ->
+  IF(i + 1 < size(content_tokens), array(word, concat(word, ' ', content_tokens[i + 1])), array(word)))) AS _terms FROM __THIS__"""
 
 
 def token_stages(text_col: str, tokens_col: str = "content_tokens") -> list:
@@ -50,8 +53,9 @@ def fit_encoder(
     seed: int = 42,
     min_count: int = 5,
     num_partitions: int = 1,
+    bigrams: bool = False,
 ) -> PipelineModel:
-    """Fit tokens → stop words → Word2Vec(size) on ``text_col``.
+    """Fit tokens → stop words → Word2Vec(size) on ``text_col``; with ``bigrams`` it also learns pairs of neighbouring words.
 
     An empty vocabulary (no token reaching ``min_count``) makes the fit fail,
     as does an empty input; callers check for rows first.
@@ -62,10 +66,11 @@ def fit_encoder(
         seed=seed,
         minCount=min_count,
         numPartitions=num_partitions,
-        inputCol="content_tokens",
+        inputCol="_terms" if bigrams else "content_tokens",
         outputCol="_features_vec",
     )
-    return Pipeline(stages=token_stages(text_col) + [w2v]).fit(src)
+    pairs = [SQLTransformer(statement=WITH_PAIRS)] if bigrams else []
+    return Pipeline(stages=token_stages(text_col) + pairs + [w2v]).fit(src)
 
 
 def effective_min_count(df: DataFrame, text_col: str, min_count: int) -> int:
@@ -99,7 +104,7 @@ def encode_text(df: DataFrame, model: PipelineModel, text_col: str = "text_clean
     src = df.withColumn("_text_in", F.col(text_col)).withColumn(text_col, F.coalesce(F.col(text_col), F.lit("")))
     out = model.transform(src)
     out = out.withColumn(out_col, vector_to_array("_features_vec")).withColumn(text_col, F.col("_text_in"))
-    return out.drop("_tokens", "content_tokens", "_features_vec", "_text_in")
+    return out.drop("_tokens", "content_tokens", "_terms", "_features_vec", "_text_in")
 
 
 def training_record(

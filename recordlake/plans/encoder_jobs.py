@@ -13,7 +13,9 @@ fresh folders under the shared checkpoint root.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +36,14 @@ from recordlake.operators.encoder import (
     training_record,
 )
 from recordlake.operators.records import cluster_by
-from recordlake.operators.similarity import pairwise_similarity
+from recordlake.operators.similarity import pairwise_similarity, propagate_labels
 from recordlake.plans.complaints import POOL_COLUMNS, training_subset
 from recordlake.session import fresh_dir
 from recordlake.sources.tables import append_table, overwrite_table, read_table, table_path
 
 MODEL_NAME = "word2vec"
+# The kinds of encoder, and whether they know pairs of neighbouring words.
+MODELS = {MODEL_NAME: False, "word2vec_bigrams": True}
 TRAINING_PROC = "encoder.fit"
 ENCODER_SEED = 42
 
@@ -52,32 +56,95 @@ def lineage_path(models_root: str) -> str:
     return table_path(f"{models_root.rstrip('/')}/logs", "encoder_lineage")
 
 
-def train(spark: SparkSession, pool: DataFrame, models_root: str, min_count: int = 5, seed: int = ENCODER_SEED, num_partitions: int = 8) -> DataFrame:
-    """Fit a new encoder on the training subset, save it, append its log row; returns the log row.
+@dataclass(frozen=True)
+class SavedEncoder:
+    """An encoder that was trained and saved, but isn't in the log yet."""
 
-    An empty training subset, or one without any content token, fails the run
-    before anything is written. Words must occur ``min_count`` times to enter
-    the vocabulary, or as often as the most frequent word when none does.
-    Training runs in ``num_partitions`` parallel tasks.
-    """
+    model_name: str
+    run_id: str
+    path: str
+    params: str
+
+
+def training_rows(pool: DataFrame) -> DataFrame:
+    """The rows to train on, written to the checkpoint folder; without any, the run fails."""
     rows = training_subset(pool).select("complaint_id", "text_cleaned", "date_received", "committed_at")
     rows = rows.checkpoint(eager=True)
     if not rows.limit(1).count():
         raise ValueError("the training subset is empty: no trusted complaint in the train split")
+    return rows
+
+
+def fit_and_save(rows: DataFrame, models_root: str, model_name: str = MODEL_NAME, min_count: int = 5, seed: int = ENCODER_SEED, num_partitions: int = 8) -> SavedEncoder:
+    """Fit one of ``MODELS`` on the training rows and save it under a path of its own."""
     run_id = new_run_id()
-    trained_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     min_count = effective_min_count(rows, "text_cleaned", min_count)
-    model = fit_encoder(rows, "text_cleaned", FEATURES, seed, min_count, num_partitions)
-    path = f"{models_root.rstrip('/')}/encoders/{MODEL_NAME}/run={run_id}"
+    model = fit_encoder(rows, "text_cleaned", FEATURES, seed, min_count, num_partitions, bigrams=MODELS[model_name])
+    path = f"{models_root.rstrip('/')}/encoders/{model_name}/run={run_id}"
     save_encoder(model, path)
     params = (
         "{'model': {'input_col': 'text_cleaned', 'stop_words': 'english', 'features': %d, "
         "'min_count': %d, 'seed': %d, 'num_partitions': %d}}" % (FEATURES, min_count, seed, num_partitions)
     )
-    record = training_record(rows, MODEL_NAME, path, TRAINING_PROC, params, trained_at)
-    append_table(lineage_rows(rows, run_id, MODEL_NAME, path, trained_at), lineage_path(models_root))
+    return SavedEncoder(model_name, run_id, path, params)
+
+
+def log_run(rows: DataFrame, run: SavedEncoder, models_root: str, trained_at: dt.datetime) -> None:
+    """Append a run to the training log, and the rows that it learned from to the lineage table."""
+    record = training_record(rows, run.model_name, run.path, TRAINING_PROC, run.params, trained_at)
+    append_table(lineage_rows(rows, run.run_id, run.model_name, run.path, trained_at), lineage_path(models_root))
     append_table(record, log_path(models_root))
-    return spark.read.parquet(log_path(models_root)).where(F.col("model_weights_path") == F.lit(path))
+
+
+def train(spark: SparkSession, pool: DataFrame, models_root: str, min_count: int = 5, seed: int = ENCODER_SEED, num_partitions: int = 8) -> DataFrame:
+    """Fit a new encoder on the training subset, save it, append its log row; returns the log row.
+
+    An empty training subset, or one without any content token, fails the run
+    before anything is written. Words must occur ``min_count`` times to enter
+    the vocabulary, or as often as the most frequent word when none does.
+    Training runs in ``num_partitions`` parallel tasks.
+    """
+    rows = training_rows(pool)
+    trained_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    run = fit_and_save(rows, models_root, MODEL_NAME, min_count, seed, num_partitions)
+    log_run(rows, run, models_root, trained_at)
+    return spark.read.parquet(log_path(models_root)).where(F.col("model_weights_path") == F.lit(run.path))
+
+
+def product_agreement(pool: DataFrame, encoder: PipelineModel) -> tuple[int, int]:
+    """How many trusted test complaints have a product, and how many of them share it with the most similar training complaint.
+
+    The search is exact, so its work is the number of test rows times that of training rows.
+    """
+    labelled = pool.where("tags_trusted_labels and tags_split in ('train', 'test') and product is not null")
+    learned = (F.col("tags_split") == F.lit("train")).alias("learned")
+    encoded = encode_text(labelled.select("complaint_id", "product", "text_cleaned", learned), encoder).drop("text_cleaned").checkpoint(eager=True)
+    nearest = propagate_labels(encoded, "complaint_id", "features", "product", "learned")
+    return encoded.where("not learned").count(), nearest.where("product = propagated_product").count()
+
+
+def select(spark: SparkSession, pool: DataFrame, models_root: str) -> DataFrame:
+    """Train every kind of encoder, and make the one with the greater product agreement the log's newest run.
+
+    Returns (model_name, test_rows, agreed, chosen). A tie goes to the kind named first in ``MODELS``.
+    All runs are saved and logged; the log gets the chosen one last and with the latest time.
+    """
+    rows = training_rows(pool)
+    runs = [fit_and_save(rows, models_root, name) for name in MODELS]
+    scores = {run: product_agreement(pool, load_encoder(run.path)) for run in runs}
+    chosen = max(runs, key=lambda run: scores[run][1])
+    log = read_log(spark, models_root)
+    # A logged time may lie ahead of this machine's clock.
+    latest = log.agg(F.unix_seconds(F.max("trained_at"))).first()[0] if log is not None else None
+    now = max(int(dt.datetime.now(dt.timezone.utc).timestamp()), (latest or 0) + 1)
+    for later, run in enumerate([r for r in runs if r != chosen] + [chosen]):
+        log_run(rows, run, models_root, dt.datetime.fromtimestamp(now + later, dt.timezone.utc))
+    return spark.createDataFrame([(r.model_name, *scores[r], r == chosen) for r in runs], "model_name string, test_rows long, agreed long, chosen boolean")
+
+
+def select_encoder(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Compare both kinds of encoder on the pool's trusted complaints and put the better one in use."""
+    return select(spark, _pool(spark, lake_dir), fresh_dir(spark, "models"))
 
 
 def encode_table(spark: SparkSession, pool: DataFrame, log: DataFrame, out_path: str) -> str:
