@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from recordlake.operators import similarity
 from recordlake.operators.similarity import approx_nearest_neighbors
 from recordlake.plans import vector_reports as V
 from tests.compare import assert_same, duck
@@ -147,3 +149,23 @@ def test_label_agreement_counts_propagation(spark, sf001):
         want[r["product"]] = (n + 1, a + (r["product"] == r.propagated_product))
     got = {r["product"]: (r.n, r.agree) for r in V.product_label_agreement(spark, sf001).collect()}
     assert got == want
+
+
+def test_exact_search_copies_rows_as_little_as_the_cores_allow(spark):
+    n, cores = 20_000, spark.sparkContext.defaultParallelism
+    rows = spark.range(n).selectExpr("string(id) as id", "array(double(id)) as vec")
+    copies, _ = similarity._chunked(rows, rows, [], None)
+    assert copies.count() <= 2 * n * np.ceil(2 * np.sqrt(cores))
+
+
+@pytest.mark.parametrize("held", [1 << 23, 1000])
+def test_best_of_a_block_are_those_of_a_full_sort(monkeypatch, held):
+    monkeypatch.setattr(similarity, "BLOCK_SCORES", held)
+    # Few distinct directions, so that most scores tie.
+    vecs = np.random.default_rng(3).integers(-2, 3, (400, 3)).astype(float)
+    ids = np.array([f"{i * 7919 % 1000:03d}" for i in range(400)], dtype=object)
+    sides = [pd.DataFrame({"_role": role, "id": ids, "vec": list(vecs)}) for role in "qc"]
+    got = similarity._top_k_one(pd.concat(sides), 5, True).groupby("query_id")["neighbor_id"].agg(list)
+    unit = similarity._unit_rows(pd.Series(list(vecs)))
+    for i, scores in zip(ids, np.round(unit @ unit.T, 9)):
+        assert got[i] == [c for _, c in sorted((-s, c) for s, c in zip(scores, ids) if c != i)[:5]]
