@@ -117,10 +117,11 @@ class CurationRun:
         parts = [_read_staged(self.spark, base, entry | {"paths": paths}) for base, paths in ((self.lake.zone(zone), there), (self.lake.archived(self.lake.zone(zone)), away)) if paths]
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-    def _write(self, zone: str, rows: DataFrame, sort: list | None = None) -> None:
+    def _write(self, zone: str, rows: DataFrame, in_order: bool = False) -> None:
+        """Write a staged table by landing day; rows that are ``in_order`` of it stay where they are."""
         path = f"{self.lake.staged(zone, self.run_id)}/attempt={uuid.uuid4().hex[:6]}"
-        if sort:
-            rows.orderBy(*sort).write.partitionBy(LANDING_DAY).parquet(path)
+        if in_order:
+            rows.write.partitionBy(LANDING_DAY).parquet(path)
         else:
             append_partitioned(rows, path, [LANDING_DAY])
         self.journal.write(WRITTEN_BY[zone], self.run_id, {"paths": [path], "schema": rows.schema.json()})
@@ -163,7 +164,9 @@ class CurationRun:
         if not self.done("validate"):
             return
         if not self.done("refine"):
-            self._write("refined", refine(spread(self.staged("trusted"))), sort=[F.col(LANDING_DAY), F.col("complaint_id").asc_nulls_last()])
+            # Sorted first: a sort reads its input twice, to find its ranges, and cleaned text would double what it moves.
+            rows = self.staged("trusted").orderBy(LANDING_DAY, F.col("complaint_id").asc_nulls_last())
+            self._write("refined", refine(rows), in_order=True)
         self._put_away("trusted")
 
     def extract(self, names: list[str] | None = None) -> None:
@@ -194,8 +197,8 @@ class CurationRun:
             own = read_existing(self.spark, self.lake.pool, "complaint_id string")
             delta = _first_day_commits(spread(self.staged("refined")), [own, committed], at)
             # Materialised in the shared checkpoint folder before it is appended to the table it
-            # was anti-joined against, so no recomputation can see its own rows.
-            append_table(delta.checkpoint(eager=True), self.lake.pool)
+            # was anti-joined against, so no recomputation can see its own rows. A new pool was joined against none.
+            append_table(delta if own is None else delta.checkpoint(eager=True), self.lake.pool)
             self.journal.write("commit", self.run_id, {})
         self._put_away("refined")
 

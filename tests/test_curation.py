@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recordlake.plans import curation as C
 from recordlake.plans import drops_reports as D
+from recordlake.plans import stages
 from recordlake.plans.complaints import LANDING_COLUMNS
 from recordlake.plans.stages import CurationRun
 from recordlake.sources.landing import conform_name_text
@@ -136,3 +137,23 @@ def test_stages_write_their_tables_and_remove_their_input(spark, sf0001, scratch
     n = ids.count()
     run.commit(held)
     assert zones() == [] and C.read_pool(spark, run.lake).count() == n - 1
+
+
+def test_refinement_cleans_each_record_once_and_writes_in_order(spark, data_root, scratch, monkeypatch):
+    cleaned = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        cleaned.add(1)
+        return text
+
+    refine = stages.refine
+    monkeypatch.setattr(stages, "refine", lambda rows: refine(rows.withColumn("consumer_message", counted("consumer_message"))))
+    run = CurationRun(spark, scratch, keep_staged=True)
+    run.ingest(spark.read.parquet(f"{data_root}/sf0.01/complaint_drops.parquet"))
+    run.validate()
+    run.refine()
+    refined = run.staged("refined")
+    assert cleaned.value == refined.count() > 0
+    files = refined.groupBy(F.input_file_name()).agg(F.collect_list("complaint_id").alias("ids"))
+    assert all(r.ids == sorted(r.ids) for r in files.collect())
