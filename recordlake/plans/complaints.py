@@ -128,7 +128,7 @@ def validate(df: DataFrame, batch_keys: list[str] | None = None) -> DataFrame:
     with_id = keep_valid(df, not_null=["complaint_id"], non_empty=[])
     empty = F.coalesce(F.length(F.col("consumer_message")), F.lit(0)) == F.lit(0)
     order, ties = newest_order(with_id.drop(*batch_keys))
-    first = keep_first(with_id, [*batch_keys, "complaint_id"], [empty] + order, ties)
+    first = keep_first(with_id, ["complaint_id", *batch_keys], [empty] + order, ties)
     return keep_valid(first, not_null=[], non_empty=["consumer_message"])
 
 

@@ -4,7 +4,7 @@ Layout of a lake folder written by these steps::
 
     <root>/raw/complaints.staged/run=<id>        raw staged rows of one run
     <root>/trusted/complaints.staged/run=<id>    valid, newest per id
-    <root>/refined/complaints.staged/run=<id>    typed, cleaned, sorted by id
+    <root>/refined/complaints.staged/run=<id>    typed, cleaned, each file sorted by id
     <root>/refined/collections/<name>.parquet    entity collections, by year/month
     <root>/refined/complaints.parquet            the insert-only pool
     <root>/journal/<stage>/<id>                  what a finished stage wrote
@@ -16,6 +16,10 @@ done again, so a run that stopped anywhere goes on from there, in the same
 process or another: every attempt writes a folder of its own that counts only
 once it is in the journal, and the anti joins against pool and collections make
 it harmless to append a batch again.
+
+Whole records are shuffled once in a run, by complaint id, to be validated. That
+brings all days of a complaint together, so its first day is marked there and
+then, and the later steps take the records as they are stored.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +43,8 @@ from recordlake.sources.tables import append_partitioned, append_table, read_exi
 LANDING_DAY = "landing_day"
 # Tells fully equal raw rows apart; not stored in the pool.
 RECORD_ID = "record_id"
+# Whether a row is of the first day of its run on which its complaint is valid; not stored in the pool.
+FIRST_DAY = "first_day"
 STAGES = ("ingest", "validate", "refine", "extract", "commit")
 # The stage that writes each zone.
 WRITTEN_BY = {"raw": "ingest", "trusted": "validate", "refined": "refine"}
@@ -117,13 +123,10 @@ class CurationRun:
         parts = [_read_staged(self.spark, base, entry | {"paths": paths}) for base, paths in ((self.lake.zone(zone), there), (self.lake.archived(self.lake.zone(zone)), away)) if paths]
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-    def _write(self, zone: str, rows: DataFrame, in_order: bool = False) -> None:
-        """Write a staged table by landing day; rows that are ``in_order`` of it stay where they are."""
+    def _write(self, zone: str, rows: DataFrame) -> None:
+        """Write a staged table by landing day, each task the rows it has: it is read once or twice, so moving them first doesn't pay."""
         path = f"{self.lake.staged(zone, self.run_id)}/attempt={uuid.uuid4().hex[:6]}"
-        if in_order:
-            rows.write.partitionBy(LANDING_DAY).parquet(path)
-        else:
-            append_partitioned(rows, path, [LANDING_DAY])
+        rows.write.partitionBy(LANDING_DAY).option("compression", "zstd").parquet(path)
         self.journal.write(WRITTEN_BY[zone], self.run_id, {"paths": [path], "schema": rows.schema.json()})
         self._made.add(zone)
 
@@ -156,17 +159,19 @@ class CurationRun:
         if not self.done("ingest"):
             return
         if not self.done("validate"):
-            self._write("trusted", validate(spread(self.staged("raw")), [LANDING_DAY]))
+            # Each batch's choice is made among rows that are together already, and so is that of the first batch.
+            valid = validate(self.staged("raw").where("complaint_id is not null").repartition("complaint_id"), [LANDING_DAY])
+            days = Window.partitionBy("complaint_id").orderBy(LANDING_DAY)
+            self._write("trusted", valid.withColumn(FIRST_DAY, F.row_number().over(days) == 1))
         self._put_away("raw")
 
     def refine(self) -> None:
-        """Write typed and cleaned rows to the refined zone, sorted by complaint id."""
+        """Write typed and cleaned rows to the refined zone, each day's files sorted by complaint id."""
         if not self.done("validate"):
             return
         if not self.done("refine"):
-            # Sorted first: a sort reads its input twice, to find its ranges, and cleaned text would double what it moves.
-            rows = self.staged("trusted").orderBy(LANDING_DAY, F.col("complaint_id").asc_nulls_last())
-            self._write("refined", refine(rows), in_order=True)
+            # Sorted first, as cleaned text would double what is sorted.
+            self._write("refined", refine(spread(self.staged("trusted")).sortWithinPartitions(LANDING_DAY, "complaint_id")))
         self._put_away("trusted")
 
     def extract(self, names: list[str] | None = None) -> None:
@@ -270,11 +275,11 @@ def _first_day_entities(refined: DataFrame, fields: list[str], existing: DataFra
 def _first_day_commits(refined: DataFrame, held: list[DataFrame | None], at: dt.datetime | None) -> DataFrame:
     """Pool rows to append: each id that none of ``held`` has, once, stamped with its day's clock."""
     clocks = refined.groupBy(F.col(LANDING_DAY).alias("_clock_day")).agg(F.max("landed_at").alias("_clock"))
-    fresh = keep_first(refined, ["complaint_id"], [F.col(LANDING_DAY)], [])
+    fresh = refined.where(FIRST_DAY)
     for pool in held:
         fresh = new_rows(fresh, pool, "complaint_id")
     # One clock row per landing day of the batch: a calendar-bounded table.
     stamped = fresh.join(F.broadcast(clocks), fresh[LANDING_DAY] == clocks["_clock_day"])
     stamp = F.lit(at).cast("timestamp") if at is not None else F.col("_clock")
-    extras = [c for c in refined.columns if c not in (*COMMITTED_COLUMNS, LANDING_DAY, RECORD_ID)]
+    extras = [c for c in refined.columns if c not in (*COMMITTED_COLUMNS, LANDING_DAY, RECORD_ID, FIRST_DAY)]
     return stamped.withColumn("committed_at", stamp).select(*COMMITTED_COLUMNS, *extras)

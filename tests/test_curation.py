@@ -157,3 +157,14 @@ def test_refinement_cleans_each_record_once_and_writes_in_order(spark, data_root
     assert cleaned.value == refined.count() > 0
     files = refined.groupBy(F.input_file_name()).agg(F.collect_list("complaint_id").alias("ids"))
     assert all(r.ids == sorted(r.ids) for r in files.collect())
+
+
+def test_whole_records_are_shuffled_once(spark, sf0001, scratch, monkeypatch):
+    plans, write, append = {}, CurationRun._write, stages.append_table
+    plan = lambda rows: rows._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(stages, "spread", lambda rows: rows)
+    monkeypatch.setattr(CurationRun, "_write", lambda self, zone, rows: (plans.update({zone: plan(rows)}), write(self, zone, rows)))
+    monkeypatch.setattr(stages, "append_table", lambda rows, path: (plans.update(pool=plan(rows)), append(rows, path)))
+    C.curate(spark, spark.read.parquet(f"{sf0001}/complaint_drops.parquet"), scratch)
+    assert {zone: text.count("partitioning(complaint_id") for zone, text in plans.items()} == {"raw": 0, "trusted": 1, "refined": 0, "pool": 0}
+    assert sum(plans[zone].count("Exchange ") for zone in ("raw", "trusted", "refined")) == 1
