@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,24 @@ def renamed(rows: DataFrame, drops: DataFrame, old: Pseudonyms, new: Pseudonyms)
     That drop row is found by landing time and old pseudonyms, and by its file if the table names it, so old
     pseudonyms that stand for several raw values are told apart. A row without a drop row gets a NULL complaint id.
     """
-    keys = {"ingested_at": F.col("landed_at"), "drop_file": F.col("drop_file")} | {c: old.of(c) for c in NAMED}
-    keys = {c: key for c, key in keys.items() if c in rows.columns}
-    made = F.struct(*[new.of(c).alias(c) for c in NAMED])
-    links = csv_only(drops).where("complaint_id is not null").groupBy(*[key.alias(f"_{c}") for c, key in keys.items()]).agg(F.min(made).alias("_new"))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) if c == "customer_name" else F.col(c) == F.col(f"_{c}") for c in keys]
+    return _linked(rows, _links(_keys(rows), drops, old, new))
+
+
+def _keys(rows: DataFrame) -> list[str]:
+    """The columns of a lake table by which its rows' drop rows are found."""
+    return [c for c in ("ingested_at", "drop_file", *NAMED) if c in rows.columns]
+
+
+def _links(keys: list[str], drops: DataFrame, old: Pseudonyms, new: Pseudonyms) -> DataFrame:
+    """New pseudonyms for each value of ``keys`` that the drops give under old ones: (_ingested_at, ..., _new)."""
+    values = {"ingested_at": F.col("landed_at"), "drop_file": F.col("drop_file")} | {c: old.of(c) for c in NAMED}
+    made = F.struct(*[new.of(c).alias(c) for c in NAMED if c in keys])
+    return csv_only(drops).where("complaint_id is not null").groupBy(*[values[c].alias(f"_{c}") for c in keys]).agg(F.min(made).alias("_new"))
+
+
+def _linked(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with the new pseudonyms that ``links`` has for them."""
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) if c == "customer_name" else F.col(c) == F.col(f"_{c}") for c in _keys(rows)]
     return rows.join(links, same, "left").select(*[F.col(f"_new.{c}").alias(c) if c in NAMED else F.col(c) for c in rows.columns])
 
 
@@ -54,8 +68,16 @@ def rotate(spark: SparkSession, lake: LakeLayout, drops: DataFrame, out_root: st
     target = LakeLayout(out_root)
     if read_table(spark, target.pool) is not None:
         raise FileExistsError(f"rotation target already holds a pool: {target.pool}")
+    old_rows = {name: read_collection(spark, lake, name) for name in ENTITY_FIELDS}
+    # Most collections find their drop rows by the same columns: one join serves them all.
+    for keys in {tuple(_keys(rows)) for rows in old_rows.values()}:
+        alike = {name: rows for name, rows in old_rows.items() if tuple(_keys(rows)) == keys}
+        tagged = [rows.withColumn("_table", F.lit(name)) for name, rows in alike.items()]
+        moved = _linked(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged), _links(list(keys), drops, old, new)).persist()
+        for name, rows in alike.items():
+            append_partitioned(moved.where(F.col("_table") == name).select(*rows.columns), target.collection(name), PARTITION_COLUMNS)
+        moved.unpersist()
     for name in ENTITY_FIELDS:
-        append_partitioned(renamed(read_collection(spark, lake, name), drops, old, new), target.collection(name), PARTITION_COLUMNS)
         _check(read_collection(spark, target, name), target.collection(name))
     append_table(renamed(read_table(spark, lake.pool), drops, old, new), target.pool)
     _check(read_table(spark, target.pool), target.pool)

@@ -127,6 +127,14 @@ def test_new_pseudonyms_keep_links_and_tags(spark, drops, lake):
         rotation.rotate(spark, lake, drops.limit(0), fresh_dir(spark, "failed"), old, new)
 
 
+def test_collections_that_match_alike_are_matched_to_the_drops_together(spark, drops, lake, monkeypatch):
+    matched, csv_only = [], rotation.csv_only
+    monkeypatch.setattr(rotation, "csv_only", lambda rows: matched.append(rows) or csv_only(rows))
+    rotation.rotate(spark, lake, drops, fresh_dir(spark, "together"), rotation.Pseudonyms(DEFAULT_SALT), rotation.Pseudonyms("another salt", 20))
+    # Users by name, the other collections without it, and the pool.
+    assert len(matched) == 3
+
+
 def test_short_pseudonyms_that_collided_are_told_apart(spark):
     # Rows made up for the test: one character leaves 16 pseudonyms for 40 ids.
     drops = spark.range(40).select(F.lit("a.csv").alias("drop_file"), F.timestamp_seconds("id").alias("landed_at"), F.concat(F.lit("id"), "id").alias("complaint_id"), F.lit(None).cast("string").alias("customer_name"))
