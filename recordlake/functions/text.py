@@ -55,7 +55,8 @@ def redact(col: Column | str, patterns: list[tuple[str, str]] | None = None, rep
 
 def lower_letters(col: Column | str) -> Column:
     """Lower case, letter by letter: the two letters that ``lower`` maps by context or to two characters are mapped one by one."""
-    return F.lower(F.translate(as_col(col), "\u03a3\u0130", "\u03c3i"))
+    plain = F.replace(F.replace(as_col(col), F.lit("\u03a3"), F.lit("\u03c3")), F.lit("\u0130"), F.lit("i"))
+    return F.lower(plain)
 
 
 def clean_text(col: Column | str) -> Column:
