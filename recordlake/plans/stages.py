@@ -35,7 +35,7 @@ from pyspark.sql.types import StructType
 
 from recordlake.functions import utc_date, year_month
 from recordlake.operators.entities import ENTITY_FIELDS, PARTITION_COLUMNS, collection_schema, extract_entities
-from recordlake.operators.records import keep_first, new_rows, tie_break_columns
+from recordlake.operators.records import keep_first, keep_valid, new_rows, tie_break_columns
 from recordlake.plans.complaints import COMMITTED_COLUMNS, DEFAULT_SALT, DEFAULT_SEED, csv_only, ingest, refine, validate
 from recordlake.sources.files import Journal, exists, file_system, move, names_in
 from recordlake.sources.tables import append_partitioned, append_table, read_existing, spread, table_path
@@ -160,7 +160,7 @@ class CurationRun:
             return
         if not self.done("validate"):
             # Each batch's choice is made among rows that are together already, and so is that of the first batch.
-            valid = validate(self.staged("raw").where("complaint_id is not null").repartition("complaint_id"), [LANDING_DAY])
+            valid = validate(keep_valid(self.staged("raw"), ["complaint_id"], ["consumer_message"]).repartition("complaint_id"), [LANDING_DAY])
             days = Window.partitionBy("complaint_id").orderBy(LANDING_DAY)
             self._write("trusted", valid.withColumn(FIRST_DAY, F.row_number().over(days) == 1))
         self._put_away("raw")
@@ -171,7 +171,7 @@ class CurationRun:
             return
         if not self.done("refine"):
             # Sorted first, as cleaned text would double what is sorted.
-            self._write("refined", refine(spread(self.staged("trusted")).sortWithinPartitions(LANDING_DAY, "complaint_id")))
+            self._write("refined", refine(self.staged("trusted").sortWithinPartitions(LANDING_DAY, "complaint_id")))
         self._put_away("trusted")
 
     def extract(self, names: list[str] | None = None) -> None:
@@ -182,7 +182,7 @@ class CurationRun:
         """
         if not self.done("refine") or self.done("extract"):
             return
-        refined = spread(self.staged("refined"))
+        refined = self.staged("refined")
         for name in names or ENTITY_FIELDS:
             path, fields = self.lake.collection(name), ENTITY_FIELDS[name]
             existing = read_existing(self.spark, path, collection_schema(fields))
@@ -200,7 +200,7 @@ class CurationRun:
             return
         if not self.done("commit"):
             own = read_existing(self.spark, self.lake.pool, "complaint_id string")
-            delta = _first_day_commits(spread(self.staged("refined")), [own, committed], at)
+            delta = _first_day_commits(self.staged("refined"), [own, committed], at)
             # Materialised in the shared checkpoint folder before it is appended to the table it
             # was anti-joined against, so no recomputation can see its own rows. A new pool was joined against none.
             append_table(delta if own is None else delta.checkpoint(eager=True), self.lake.pool)

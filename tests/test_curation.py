@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from recordlake.plans import curation as C
 from recordlake.plans import drops_reports as D
 from recordlake.plans import stages
-from recordlake.plans.complaints import LANDING_COLUMNS
+from recordlake.plans.complaints import LANDING_COLUMNS, SOURCE_COLUMNS
 from recordlake.plans.stages import CurationRun
 from recordlake.sources.landing import conform_name_text
 from tests.compare import assert_same, duck, spark_rows
@@ -168,3 +168,20 @@ def test_whole_records_are_shuffled_once(spark, sf0001, scratch, monkeypatch):
     C.curate(spark, spark.read.parquet(f"{sf0001}/complaint_drops.parquet"), scratch)
     assert {zone: text.count("partitioning(complaint_id") for zone, text in plans.items()} == {"raw": 0, "trusted": 1, "refined": 0, "pool": 0}
     assert sum(plans[zone].count("Exchange ") for zone in ("raw", "trusted", "refined")) == 1
+
+
+def _many_days(spark, days):
+    """Ten complaints for each landing day, made up for the test."""
+    texts = [F.lit("some text").alias(c) for c in SOURCE_COLUMNS if c != "complaint_id"]
+    landed = F.timestamp_seconds(F.col("id") % days * 86400).alias("landed_at")
+    return spark.range(10 * days).select(F.lit("a.csv").alias("drop_file"), landed, F.col("id").cast("string").alias("complaint_id"), *texts)
+
+
+def test_staged_records_are_not_dealt_out_again(spark, scratch, monkeypatch):
+    plans, write, append = {}, CurationRun._write, stages.append_table
+    plan = lambda rows: rows._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(CurationRun, "_write", lambda self, zone, rows: (plans.update({zone: plan(rows)}), write(self, zone, rows)))
+    monkeypatch.setattr(stages, "append_table", lambda rows, path: (plans.update(pool=plan(rows)), append(rows, path)))
+    C.curate(spark, _many_days(spark, 3), scratch)
+    assert "Exchange" not in plans["refined"]
+    assert "RoundRobinPartitioning" not in plans["pool"]
