@@ -60,8 +60,8 @@ def curate(
 
     The daily rules, stated over all pending days at once:
 
-    * raw, trusted and refined staged tables are written per landing day;
-      each stage reads the previous one back and removes it once written;
+    * raw, trusted and refined staged tables are written with the landing day
+      of each row; each stage reads the previous one back and removes it once written;
     * validation keeps the newest valid row per (day, complaint id);
     * a collection stores a complaint id on the first day it is the newest
       row of its entity, and never an id it already holds;

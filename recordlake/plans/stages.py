@@ -20,6 +20,10 @@ it harmless to append a batch again.
 Whole records are shuffled once in a run, by complaint id, to be validated. That
 brings all days of a complaint together, so its first day is marked there and
 then, and the later steps take the records as they are stored.
+
+Staged tables tell the landing days apart by a column. Folders by day would hold
+a small file for each task and day, as every task has rows of all days. Only rows
+that wait for their day to be over (``land_batch``) lie in folders by day.
 """
 
 from __future__ import annotations
@@ -49,6 +53,9 @@ STAGES = ("ingest", "validate", "refine", "extract", "commit")
 # The stage that writes each zone.
 WRITTEN_BY = {"raw": "ingest", "trusted": "validate", "refined": "refine"}
 LANDED = "landed"
+# Staged text compresses so well that a scan task of the usual size would have over a million rows to sort.
+# Spark counts 4 MB for opening a file, so that it gives a task about thirty files of this many rows.
+STAGED_FILE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -124,9 +131,9 @@ class CurationRun:
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def _write(self, zone: str, rows: DataFrame) -> None:
-        """Write a staged table by landing day, each task the rows it has: it is read once or twice, so moving them first doesn't pay."""
+        """Write a staged table, each task the rows it has: it is soon read and removed, so moving them first doesn't pay."""
         path = f"{self.lake.staged(zone, self.run_id)}/attempt={uuid.uuid4().hex[:6]}"
-        rows.write.partitionBy(LANDING_DAY).option("compression", "zstd").parquet(path)
+        rows.write.option("compression", "zstd").option("maxRecordsPerFile", STAGED_FILE_ROWS).parquet(path)
         self.journal.write(WRITTEN_BY[zone], self.run_id, {"paths": [path], "schema": rows.schema.json()})
         self._made.add(zone)
 
@@ -166,12 +173,12 @@ class CurationRun:
         self._put_away("raw")
 
     def refine(self) -> None:
-        """Write typed and cleaned rows to the refined zone, each day's files sorted by complaint id."""
+        """Write typed and cleaned rows to the refined zone, each file sorted by complaint id."""
         if not self.done("validate"):
             return
         if not self.done("refine"):
             # Sorted first, as cleaned text would double what is sorted.
-            self._write("refined", refine(self.staged("trusted").sortWithinPartitions(LANDING_DAY, "complaint_id")))
+            self._write("refined", refine(self.staged("trusted").sortWithinPartitions("complaint_id")))
         self._put_away("trusted")
 
     def extract(self, names: list[str] | None = None) -> None:

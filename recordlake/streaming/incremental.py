@@ -110,7 +110,7 @@ def _process(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         handle(batch, f"{stream_id.result()}-{batch_id}")
-        read = batch.select(_same_path(F.col("path")).alias("path"), "modified").distinct()
+        read = batch.select("path", "modified").distinct().select(_same_path(F.col("path")).alias("path"), "modified")
         read.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
 
     query = files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()

@@ -177,6 +177,18 @@ def _many_days(spark, days):
     return spark.range(10 * days).select(F.lit("a.csv").alias("drop_file"), landed, F.col("id").cast("string").alias("complaint_id"), *texts)
 
 
+def test_staged_files_are_as_many_as_the_rows_need_however_many_days(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stages, "STAGED_FILE_ROWS", 100)
+    run = CurationRun(spark, scratch, keep_staged=True)
+    run.ingest(_many_days(spark, 200))
+    run.validate()
+    run.refine()
+    for zone in ("raw", "trusted", "refined"):
+        files = [r["count"] for r in run.staged(zone).groupBy(F.input_file_name()).count().collect()]
+        assert sum(files) == 2000 and max(files) <= 100 and len(files) < 200, zone
+        assert run.staged(zone).select(stages.LANDING_DAY).distinct().count() == 200
+
+
 def test_staged_records_are_not_dealt_out_again(spark, scratch, monkeypatch):
     plans, write, append = {}, CurationRun._write, stages.append_table
     plan = lambda rows: rows._jdf.queryExecution().executedPlan().toString()
